@@ -28,14 +28,22 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# The same White_Space characters as a plain string, for ``btrim``.
+WHITE_SPACE_CHARS = (
+    "\t\n\x0b\x0c\r \x85\xa0\u1680"
+    + "".join(chr(c) for c in range(0x2000, 0x200B))
+    + "\u2028\u2029\u202f\u205f\u3000"
+)
+
+
 def unicode_trim(c: Column | str) -> Column:
     """Remove leading and trailing Unicode white space (tabs and no-break spaces too).
 
     ``F.trim`` only strips the ASCII space, which would leave codes such as
-    ``'\\u00a02'`` unequal to ``'2'``.
+    ``'\\u00a02'`` unequal to ``'2'``. ``btrim`` with an explicit character set
+    does the same work as a regular expression at a fraction of the cost.
     """
-    ws = WHITE_SPACE_CLASS
-    return F.regexp_replace(_col(c), f"^{ws}+|{ws}+$", "")
+    return F.btrim(_col(c), F.lit(WHITE_SPACE_CHARS))
 
 
 def blank_to_null(c: Column | str) -> Column:

@@ -25,9 +25,9 @@ from pyspark.sql import functions as F
 from wavefold.functions.text import surrogate_key
 from wavefold.operators.answers import dedupe_by_key
 from wavefold.operators.staging import CODE_DIMENSIONS
-from wavefold.session import bounded_broadcast
+from wavefold.session import MAX_BROADCAST_ROWS, bounded_broadcast
+
 
-DASH = F.lit("-")
 
 # Published schemas: table -> [(column, type, description)] in output order.
 PUBLISHED_SCHEMAS: dict[str, list[tuple[str, str, str]]] = {
@@ -106,39 +106,40 @@ def survey_waves(staged: DataFrame, waves: DataFrame) -> DataFrame:
     )
 
 
-def decode_demographics(staged: DataFrame, waves: DataFrame, code_labels: DataFrame, keep=("survey_response_id",)) -> DataFrame:
-    """Label each staged row's six demographic codes through its provider's code lists.
+LABEL_COLUMNS = ("age_group", "gender", "qualification", "ethnicity", "government_office_region", "is_english_main_language")
+
+
+def with_demographic_labels(staged: DataFrame, waves: DataFrame, code_labels: DataFrame) -> DataFrame:
+    """Staged rows plus ``provider`` and the six demographic labels.
 
     ``provider`` comes from the register row of the wave (NULL when
     unregistered). An unknown code, a NULL code or a NULL provider gives a NULL
-    label and keeps the row. Each lookup is a broadcast hash join, so the six
-    joins run in one stage without shuffling respondent rows.
+    label and keeps the row. The code lists are checked for size once and each
+    lookup is a broadcast hash join, so the six joins run in one stage without
+    shuffling respondent rows.
     """
-    provider = _register(waves).select(F.col("wave_name").alias("_w"), F.col("provider"))
-    out = staged.join(provider, staged["wave_name"] == provider["_w"], "left").drop("_w")
+    reg = _register(waves).select(F.col("wave_name").alias("_w"), F.col("provider"))
+    out = staged.join(reg, staged["wave_name"] == reg["_w"], "left").drop("_w")
     labels = code_labels.select("dimension", "provider", "code", "label").dropDuplicates(["dimension", "provider", "code"])
+    small = labels.count() <= MAX_BROADCAST_ROWS
     for code_col, dimension in CODE_DIMENSIONS.items():
         lk = labels.where(F.col("dimension") == dimension).select(
             F.col("provider").alias(f"_p_{dimension}"),
             F.col("code").alias(f"_c_{dimension}"),
             F.col("label").alias(dimension),
         )
-        lk = bounded_broadcast(lk)
+        lk = F.broadcast(lk) if small else lk
         out = out.join(
             lk,
             (out["provider"] == lk[f"_p_{dimension}"]) & (out[code_col] == lk[f"_c_{dimension}"]),
             "left",
         ).drop(f"_p_{dimension}", f"_c_{dimension}")
-    return out.select(
-        *keep,
-        "provider",
-        "age_group",
-        "gender",
-        "qualification",
-        "ethnicity",
-        "government_office_region",
-        "is_english_main_language",
-    )
+    return out
+
+
+def decode_demographics(staged: DataFrame, waves: DataFrame, code_labels: DataFrame, keep=("survey_response_id",)) -> DataFrame:
+    """Each staged row's provider and six demographic labels, repeats kept."""
+    return with_demographic_labels(staged, waves, code_labels).select(*keep, "provider", *LABEL_COLUMNS)
 
 
 def survey_responses(staged: DataFrame, waves: DataFrame, code_labels: DataFrame) -> DataFrame:
@@ -174,7 +175,7 @@ def question_response_choices(choices: DataFrame, questions_table: DataFrame) ->
     """
     q = bounded_broadcast(questions_table.select("src_question_id", "question_id").dropDuplicates(["src_question_id"]))
     return choices.join(q, "src_question_id", "left").select(
-        surrogate_key("question_id", DASH, "choice_text").alias("question_response_choice_id"),
+        surrogate_key("question_id", F.lit("-"), "choice_text").alias("question_response_choice_id"),
         "question_id",
         "choice_text",
         "choice_value",
@@ -192,7 +193,7 @@ def survey_wave_questions(wave_questions: DataFrame, waves_table: DataFrame, que
     q = bounded_broadcast(questions_table.select("src_question_id", "question_id").dropDuplicates(["src_question_id"]))
     joined = wave_questions.join(w, "wave_name", "left").join(q, "src_question_id", "left")
     return joined.select(
-        surrogate_key("survey_wave_id", DASH, "question_id").alias("survey_wave_question_id"),
+        surrogate_key("survey_wave_id", F.lit("-"), "question_id").alias("survey_wave_question_id"),
         "survey_wave_id",
         "question_id",
     )
@@ -202,7 +203,7 @@ def question_responses(decoded: DataFrame) -> DataFrame:
     """One row per distinct (respondent key, question key) of the decoded answers."""
     pairs = dedupe_by_key(decoded, ["survey_response_id", "question_id"])
     return pairs.select(
-        surrogate_key("survey_response_id", DASH, "question_id").alias("question_response_id"),
+        surrogate_key("survey_response_id", F.lit("-"), "question_id").alias("question_response_id"),
         "survey_response_id",
         "question_id",
     )
@@ -214,9 +215,9 @@ def question_response_selections(decoded: DataFrame) -> DataFrame:
     The parent key is recomputed from the same parts rather than fetched with a
     join, so selections are produced without any shuffle.
     """
-    parent = surrogate_key("survey_response_id", DASH, "question_id")
+    parent = surrogate_key("survey_response_id", F.lit("-"), "question_id")
     return decoded.select(
-        surrogate_key(parent, DASH, "question_id", "src_question_response_column_name").alias("question_response_selection_id"),
+        surrogate_key(parent, F.lit("-"), "question_id", "src_question_response_column_name").alias("question_response_selection_id"),
         parent.alias("question_response_id"),
         "src_question_response_column_name",
         "selection_text",

@@ -29,7 +29,7 @@ master AS (
 ),
 answer_cols AS (SELECT name FROM master WHERE name NOT IN (SELECT name FROM demographic)),
 listed AS (SELECT DISTINCT item AS table_name FROM spec WHERE list_name = 'wave_tables'),
-numbered AS (
+numbered AS MATERIALIZED (
   SELECT row_number() OVER () AS staged_row_id, r.*,
          'wave ' || CAST(CAST(nullif(regexp_extract(table_name, '^.*_wave_([0-9]+)', 1), '') AS BIGINT) AS VARCHAR) AS wave_name
   FROM poll_records r

@@ -11,8 +11,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wavefold.operators import answers, harmonize, model
+from wavefold.functions.csvline import csv_fields
+from wavefold.operators import answers, checks, harmonize, ingest_reports, model, profile, reports
+from wavefold.operators import ingest as ingest_ops
+from wavefold.plans import ingest as ingest_plan
+from wavefold.plans import model as model_plan
+from wavefold.plans import quality
 from wavefold.plans.build import SurveyBuild
+from wavefold.plans.quality import check_not_null_report, check_unique_report, codebook_tables
+from wavefold.session import new_run_dir
+from wavefold.sources import exports
+from wavefold.sources.csvfiles import write_csv_files
 from wavefold.sources.tables import SurveyTables
 
 
@@ -122,3 +131,275 @@ def unmatched_answer_cells(spark: SparkSession, root: str) -> DataFrame:
     b = _build(spark, root)
     cells = answers.unpivot_cells(b.staged, b.spec.answer_columns, ("wave_name",))
     return answers.unmatched_answer_cells(cells, b.codebook, b.spec.sensitive)
+
+
+# -- checks ----------------------------------------------------------------------------
+
+
+
+
+def check_unique(spark: SparkSession, root: str) -> DataFrame:
+    """Key values occurring more than once in staged, decoded and published relations."""
+    return check_unique_report(_build(spark, root))
+
+
+def check_not_null(spark: SparkSession, root: str) -> DataFrame:
+    """NULL counts in required columns of staged, decoded and published relations."""
+    return check_not_null_report(_build(spark, root))
+
+
+def check_row_conditions(spark: SparkSession, root: str) -> DataFrame:
+    """Staged demographic codes outside their allowed lists."""
+    return checks.check_row_conditions(_build(spark, root).staged)
+
+
+def check_codebook_fanout(spark: SparkSession, root: str) -> DataFrame:
+    """Codebook (column, value) pairs listed under more than one question."""
+    return checks.check_codebook_fanout(_build(spark, root).codebook)
+
+
+def check_undeclared_questions(spark: SparkSession, root: str) -> DataFrame:
+    """Answered (wave, question) pairs the wave does not declare."""
+    return checks.set_difference(observed_wave_questions(spark, root), declared_wave_questions(spark, root))
+
+
+def check_unanswered_questions(spark: SparkSession, root: str) -> DataFrame:
+    """Declared (wave, question) pairs nobody in the wave answered."""
+    return checks.set_difference(declared_wave_questions(spark, root), observed_wave_questions(spark, root))
+
+
+def validate_codebook(spark: SparkSession, root: str) -> DataFrame:
+    """Violations of the codebook and register rules."""
+    return checks.validate_codebook(codebook_tables(SurveyTables(spark, root)))
+
+
+# -- profiles ----------------------------------------------------------------------------
+
+
+def infer_wave_questions(spark: SparkSession, root: str) -> DataFrame:
+    """Per listed wave: its columns and the codebook questions they belong to."""
+    b = _build(spark, root)
+    return profile.infer_wave_questions(b.catalog, b.tables.choices)
+
+
+def null_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Per listed wave table: counts of always-, partly- and never-NULL columns."""
+    t = SurveyTables(spark, root)
+    return profile.null_profile(t.records, t.columns, t.spec.wave_tables)
+
+
+def approx_distinct_answers(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct answer values per listed table and answer column."""
+    t = SurveyTables(spark, root)
+    return profile.approx_distinct_answers(t.records, t.spec.wave_tables, t.spec.answer_columns)
+
+
+def clean_cells(spark: SparkSession, root: str) -> DataFrame:
+    """Every free-text cell with its cleaned text, as the loader would clean it."""
+    t = SurveyTables(spark, root)
+    return profile.clean_cells(t.records, t.spec.sensitive)
+
+
+# -- reports -----------------------------------------------------------------------------
+
+REPORT_IDS = ("survey_response_id", "wave_name", "staged_row_id")
+
+
+def choice_counts_by_wave(spark: SparkSession, root: str) -> DataFrame:
+    """Staged rows choosing each option, per wave."""
+    return reports.choice_counts_by_wave(_build(spark, root).decoded_cells(REPORT_IDS))
+
+
+def weighted_choice_share(spark: SparkSession, root: str) -> DataFrame:
+    """Weighted share of each option among rows answering its question, per wave."""
+    return reports.weighted_choice_share(_build(spark, root).decoded_cells(REPORT_IDS + ("weight",)))
+
+
+def demographic_crosstab(spark: SparkSession, root: str) -> DataFrame:
+    """Chosen options by each demographic label, per wave."""
+    b = _build(spark, root)
+    labelled = model.with_demographic_labels(b.staged_rows, b.tables.waves, b.tables.code_labels)
+    ids = REPORT_IDS + model.LABEL_COLUMNS
+    cells = answers.unpivot_cells(labelled, b.spec.answer_columns, ids)
+    return reports.demographic_crosstab(answers.decode_cells(cells, b.codebook))
+
+
+def question_coverage_by_wave(spark: SparkSession, root: str) -> DataFrame:
+    """Rows with a decodable answer per wave and question, and their share of the wave."""
+    b = _build(spark, root)
+    return reports.question_coverage_by_wave(b.decoded_cells(REPORT_IDS), b.staged)
+
+
+def wave_over_wave_change(spark: SparkSession, root: str) -> DataFrame:
+    """Each option's share against the previous wave that asked its question."""
+    return reports.wave_over_wave_change(_build(spark, root).decoded_cells(REPORT_IDS))
+
+
+def respondent_question_answers(spark: SparkSession, root: str) -> DataFrame:
+    """Each question response with its chosen labels gathered together."""
+    return reports.respondent_question_answers(_build(spark, root).decoded)
+
+
+# -- ingest ---------------------------------------------------------------------------
+
+
+INGEST_DATABASE = "wavefold_waves"
+
+
+def _records(t: SurveyTables) -> DataFrame:
+    return exports.parse_export_records(t.export_files, t.export_lines)
+
+
+def _outcomes(t: SurveyTables) -> DataFrame:
+    return ingest_plan.outcomes_of(t.export_files, t.export_lines, t.spec.sensitive)
+
+
+def wave_manifest(spark: SparkSession, root: str) -> DataFrame:
+    """Wave export files with wave number and size."""
+    return exports.wave_manifest(SurveyTables(spark, root).export_files)
+
+
+def parse_export_records(spark: SparkSession, root: str) -> DataFrame:
+    """Header and data records of every wave export file, as text fields."""
+    return _records(SurveyTables(spark, root))
+
+
+def normalize_headers(spark: SparkSession, root: str) -> DataFrame:
+    """Normalised header names of every wave export file."""
+    return ingest_ops.normalize_headers(_records(SurveyTables(spark, root))).drop("base_name")
+
+
+def sanitize_identifiers(spark: SparkSession, root: str) -> DataFrame:
+    """Column identifiers of the kept (not redacted) header fields."""
+    t = SurveyTables(spark, root)
+    return ingest_ops.sanitize_identifiers(ingest_ops.normalize_headers(_records(t)), t.spec.sensitive)
+
+
+def repair_jagged_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Kept export records padded or cut to their header's width."""
+    return ingest_ops.repair_jagged_rows(_outcomes(SurveyTables(spark, root)))
+
+
+def quarantine_malformed(spark: SparkSession, root: str) -> DataFrame:
+    """Export records set aside for an over-long field, without their text."""
+    return ingest_ops.quarantine_malformed(_outcomes(SurveyTables(spark, root)))
+
+
+def ingest_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Per-record repair, cleaning and reject outcome of every export data record."""
+    return ingest_ops.ingest_audit(_outcomes(SurveyTables(spark, root)))
+
+
+def profile_wave_files(spark: SparkSession, root: str) -> DataFrame:
+    """Raw header profile of every wave export file."""
+    t = SurveyTables(spark, root)
+    lines = exports.wave_file_lines(t.export_files, t.export_lines).where(F.col("line_no") == 1)
+    raw = lines.select("file_path", F.lit(True).alias("is_header"), csv_fields(F.col("line")).alias("fields"))
+    return ingest_ops.profile_wave_files(raw, t.spec.sensitive_raw)
+
+
+def jagged_rate(spark: SparkSession, root: str) -> DataFrame:
+    """Jagged share of kept export rows per wave, with mean, worst and cleanest wave."""
+    return ingest_reports.jagged_rate(ingest_ops.ingest_audit(_outcomes(SurveyTables(spark, root))))
+
+
+def top_jagged_waves(spark: SparkSession, root: str) -> DataFrame:
+    """The three waves whose exports needed the most row repairs."""
+    return ingest_reports.top_jagged_waves(ingest_ops.ingest_audit(_outcomes(SurveyTables(spark, root))), 3)
+
+
+def check_clean_csv(spark: SparkSession, root: str) -> DataFrame:
+    """Width and line-break problems of export records, read line by line (raw files)."""
+    return ingest_reports.check_clean_csv(_records(SurveyTables(spark, root)))
+
+
+def clean_csv_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Lines of the clean CSV of every wave file, computed without writing."""
+    t = SurveyTables(spark, root)
+    records = _records(t)
+    headers = ingest_plan.headers_of(records, t.spec.sensitive)
+    return ingest_ops.clean_csv_lines(headers, ingest_ops.record_outcomes(records, headers))
+
+
+def write_clean_csv(spark: SparkSession, root: str) -> DataFrame:
+    """Write one clean CSV per wave file into a new run folder; returns its lines."""
+    lines = clean_csv_lines(spark, root)
+    folder = new_run_dir(spark, "clean-csv")
+    write_csv_files(lines, folder)
+    return lines
+
+
+def _run_ingest(spark: SparkSession, root: str, folder: str | None = None, stop_after: int | None = None) -> tuple[DataFrame, str]:
+    t = SurveyTables(spark, root)
+    folder = folder or new_run_dir(spark, "ingest")
+    results = ingest_plan.ingest_wave_exports(spark, t.export_files, t.export_lines, t.spec.sensitive, folder, INGEST_DATABASE, stop_after=stop_after)
+    return results, folder
+
+
+def ingest_wave_exports(spark: SparkSession, root: str) -> DataFrame:
+    """Run the whole ingest into a new run folder; one result row per wave file."""
+    return _run_ingest(spark, root)[0]
+
+
+def write_ingest_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Run the ingest and read back the run summary it wrote next to its outputs."""
+    _, folder = _run_ingest(spark, root)
+    return ingest_plan.read_latest_summary(spark, folder)
+
+
+def ingest_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Totals of an ingest run."""
+    return ingest_reports.ingest_stats(_run_ingest(spark, root)[0])
+
+
+def redaction_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Waves each sensitive column was removed from, most first."""
+    return ingest_reports.redaction_counts(_run_ingest(spark, root)[0])
+
+
+def reconcile_row_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Export records counted through read, repair, redaction and load, per wave file."""
+    results, folder = _run_ingest(spark, root)
+    audit = ingest_plan.read_audit(spark, folder)
+    counts = audit.groupBy("file_path", "wave").agg(
+        F.count(F.lit(1)).cast("long").alias("read"), F.count_if(F.col("reject_reason").isNull()).cast("long").alias("repaired")
+    )
+    loaded_rows = []
+    for r in results.where("status = 'success'").collect():
+        table = ingest_plan.wave_table_name(r["filename"])
+        loaded_rows.append((r["file_path"], spark.table(f"`{INGEST_DATABASE}`.`{table}`").count()))
+    loaded = spark.createDataFrame(loaded_rows, "file_path string, loaded long")
+    # Files with a header but no data lines still get their four rows.
+    with_header = _records(SurveyTables(spark, root)).where("is_header").select("file_path")
+    manifest = exports.wave_manifest(SurveyTables(spark, root).export_files).select("file_path", "wave")
+    base = with_header.select("file_path").join(manifest, "file_path").join(counts.drop("wave"), "file_path", "left").fillna(0, ["read", "repaired"])
+    return ingest_reports.reconcile_row_counts(base, results, loaded)
+
+
+def resume_wave_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """Interrupt an ingest after its first file, restart it, and return the final results."""
+    folder = new_run_dir(spark, "ingest-resume")
+    try:
+        _run_ingest(spark, root, folder, stop_after=1)
+    except ingest_plan.StopIngest:
+        pass
+    return _run_ingest(spark, root, folder)[0]
+
+
+# -- whole-model jobs ----------------------------------------------------------------------
+
+
+def build_survey_model(spark: SparkSession, root: str) -> DataFrame:
+    """Validate the codebook, rebuild and publish all seven tables; rows per table."""
+    return model_plan.build_survey_model(spark, _build(spark, root), model_plan.default_model_root(spark))
+
+
+def publish_model(spark: SparkSession, root: str) -> DataFrame:
+    """Publish the seven tables and return their published schema from the catalog."""
+    model_plan.build_survey_model(spark, _build(spark, root), model_plan.default_model_root(spark))
+    return model_plan.published_schema(spark).drop("description")
+
+
+def run_quality_checks(spark: SparkSession, root: str) -> DataFrame:
+    """Run every quality check over one build; one verdict row per check."""
+    return quality.run_quality_checks(spark, _build(spark, root), new_run_dir(spark, "checks"))
