@@ -49,7 +49,7 @@ def replace_table(
     out.write.mode("error").parquet(path)
     name = f"`{database}`.`{table}`"
     written = spark.read.parquet(path).schema
-    if spark.catalog.tableExists(table, database):
+    if spark.catalog.tableExists(f"`{database}`.`{table}`"):
         current = spark.table(name).schema
         same = [(f.name, f.dataType) for f in current.fields] == [(f.name, f.dataType) for f in written.fields]
         if same:
@@ -68,7 +68,7 @@ def replace_table(
 
 def table_location(spark: SparkSession, database: str, table: str) -> str | None:
     """The folder the catalog table currently points at, or None."""
-    if not spark.catalog.tableExists(table, database):
+    if not spark.catalog.tableExists(f"`{database}`.`{table}`"):
         return None
     rows = spark.sql(f"DESCRIBE TABLE EXTENDED `{database}`.`{table}`").where("col_name = 'Location'").collect()
     return rows[0]["data_type"] if rows else None
