@@ -73,3 +73,25 @@ def surrogate_key(*parts: Column | str) -> Column:
     remaining parts.
     """
     return F.md5(F.concat(*[_col(p) for p in parts]))
+
+
+# SQL-text forms of the same expressions. A wide projection (hundreds of answer
+# columns) is built as expression text and handed to ``selectExpr`` in one
+# call, instead of assembling thousands of Column objects one by one.
+
+_WS_LITERAL = "'" + "".join(f"\\u{ord(ch):04x}" for ch in WHITE_SPACE_CHARS) + "'"
+
+
+def quote_name(name: str) -> str:
+    """A column name quoted for SQL text."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def unicode_trim_sql(expr: str) -> str:
+    """SQL text of :func:`unicode_trim` applied to ``expr``."""
+    return f"btrim({expr}, {_WS_LITERAL})"
+
+
+def blank_to_null_sql(expr: str) -> str:
+    """SQL text of :func:`blank_to_null` applied to ``expr``."""
+    return f"nullif({unicode_trim_sql(f'CAST({expr} AS STRING)')}, '')"

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wavefold.functions.text import surrogate_key
+from wavefold.functions.text import quote_name, surrogate_key
 from wavefold.session import bounded_broadcast
 
 DECODED_TYPES = ("single", "multi")
@@ -29,7 +29,7 @@ def unpivot_cells(staged: DataFrame, answer_columns: Sequence[str], ids: Sequenc
     present = [c for c in answer_columns if c in set(staged.columns)]
     if not present:
         return staged.select(*ids, F.lit(None).cast("string").alias("src_column_name"), F.lit(None).cast("string").alias("selection_value")).limit(0)
-    long = staged.select(*ids, *[F.col(f"`{c}`") for c in present]).unpivot(
+    long = staged.selectExpr(*[quote_name(c) for c in (*ids, *present)]).unpivot(
         list(ids), present, "src_column_name", "selection_value"
     )
     return long.where(F.col("selection_value").isNotNull())

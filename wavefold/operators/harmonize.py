@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from wavefold.functions.text import quote_name
 from wavefold.spec import SurveySpec
 
 WAVE_NAME = "wave_name"
@@ -75,19 +76,24 @@ def select_answer_columns(spark: SparkSession, spec: SurveySpec) -> DataFrame:
     return names_frame(spark, spec.answer_columns)
 
 
-def align_to_master(records: DataFrame, master) -> list:
-    """Select expressions placing ``records`` on the master columns, all as text.
+def align_to_master(records: DataFrame, master) -> list[str]:
+    """SQL expressions placing ``records`` on the master columns, all as text.
 
     Names match without regard to case; a master column the records lack is a
     NULL text column.
     """
     present = {c.lower(): c for c in records.columns}
     return [
-        (F.col(f"`{present[m]}`").cast("string") if m in present else F.lit(None).cast("string")).alias(m)
+        (f"CAST({quote_name(present[m])} AS STRING)" if m in present else "CAST(NULL AS STRING)") + f" AS {quote_name(m)}"
         for m in master
     ]
 
 
+WAVE_NAME_SQL = (
+    "concat('wave ', CAST(CAST(nullif(regexp_extract(table_name, '^.*_wave_([0-9]+)', 1), '') AS BIGINT) AS STRING))"
+)
+
+
 def union_waves(records: DataFrame, spec: SurveySpec, row_id: str | None = None) -> DataFrame:
     """The listed wave tables on the master columns, with ``wave_name``.
 
@@ -98,12 +104,11 @@ def union_waves(records: DataFrame, spec: SurveySpec, row_id: str | None = None)
     step whose partitioning is fixed by the input files.
     """
     listed = records.where(F.col("table_name").isin(list(spec.wave_tables)))
-    tagged = wave_name_of(wave_number(F.col("table_name"))).alias(WAVE_NAME)
     extra = []
     if row_id:
         listed = listed.withColumn(row_id, F.monotonically_increasing_id())
-        extra = [F.col(row_id)]
-    return listed.select(*align_to_master(records, spec.master), tagged, *extra)
+        extra = [quote_name(row_id)]
+    return listed.selectExpr(*align_to_master(records, spec.master), f"{WAVE_NAME_SQL} AS {WAVE_NAME}", *extra)
 
 
 def stack_wave_tables(tables: dict[str, DataFrame]) -> DataFrame:

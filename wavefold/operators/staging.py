@@ -7,9 +7,8 @@ no shuffle. Its output keeps one row per harmonised row (no de-duplication).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from wavefold.functions.text import blank_to_null, surrogate_key, unicode_trim
+from wavefold.functions.text import blank_to_null_sql, quote_name, unicode_trim_sql
 from wavefold.operators.harmonize import WAVE_NAME
 from wavefold.spec import SurveySpec
 
@@ -52,32 +51,30 @@ def stage_respondents(union: DataFrame, spec: SurveySpec, strict_casts: bool = T
     s = spec.staging
     have = set(union.columns)
 
-    def src(name: str) -> F.Column:
-        return F.col(f"`{name}`") if name in have else F.lit(None).cast("string")
+    def src(name: str) -> str:
+        return quote_name(name) if name in have else "CAST(NULL AS STRING)"
 
-    def cast(c: F.Column, to: str) -> F.Column:
-        return c.cast(to) if strict_casts else c.try_cast(to)
-
-    wave = F.nullif(unicode_trim(F.replace(F.col(WAVE_NAME), F.lit("_"), F.lit(" "))), F.lit(""))
-    response_id = unicode_trim(F.coalesce(*[src(c) for c in s.response_ids]))
+    cast = "CAST" if strict_casts else "try_cast"
+    wave = f"nullif({unicode_trim_sql(f'replace({WAVE_NAME}, \'_\', \' \')')}, '')"
+    response_id = unicode_trim_sql(f"coalesce({', '.join(src(c) for c in s.response_ids)})")
     base = [
-        wave.alias(WAVE_NAME),
-        response_id.alias("src_response_id"),
-        cast(src(s.weight), "double").alias("weight"),
-        cast(src(s.quartile), "long").alias("imd_quartile_country"),
-        blank_to_null(src(s.gender)).alias("gender_code"),
-        blank_to_null(src(s.age)).alias("age_code"),
-        unicode_trim(src(s.qualification)).alias("qualification_code"),
-        unicode_trim(src(s.region)).alias("government_office_region_code"),
-        unicode_trim(src(s.ethnicity)).alias("ethnicity_code"),
-        blank_to_null(src(s.language)).alias("is_english_main_language_code"),
-        blank_to_null(src(s.employment)).alias("employmentstatus"),
-        blank_to_null(src(s.social_grade)).alias("socioeconomicgrade"),
+        f"{wave} AS {WAVE_NAME}",
+        f"{response_id} AS src_response_id",
+        f"{cast}({src(s.weight)} AS DOUBLE) AS weight",
+        f"{cast}({src(s.quartile)} AS BIGINT) AS imd_quartile_country",
+        f"{blank_to_null_sql(src(s.gender))} AS gender_code",
+        f"{blank_to_null_sql(src(s.age))} AS age_code",
+        f"{unicode_trim_sql(src(s.qualification))} AS qualification_code",
+        f"{unicode_trim_sql(src(s.region))} AS government_office_region_code",
+        f"{unicode_trim_sql(src(s.ethnicity))} AS ethnicity_code",
+        f"{blank_to_null_sql(src(s.language))} AS is_english_main_language_code",
+        f"{blank_to_null_sql(src(s.employment))} AS employmentstatus",
+        f"{blank_to_null_sql(src(s.social_grade))} AS socioeconomicgrade",
     ]
-    answers = [blank_to_null(src(c)).alias(c) for c in spec.answer_columns]
-    cleaned = union.select(*base, *answers, *[F.col(k) for k in keep])
-    return cleaned.select(
-        surrogate_key(WAVE_NAME, F.lit("-"), "src_response_id").alias("survey_response_id"),
-        surrogate_key(WAVE_NAME).alias("survey_wave_id"),
+    answers = [f"{blank_to_null_sql(src(c))} AS {quote_name(c)}" for c in spec.answer_columns]
+    cleaned = union.selectExpr(*base, *answers, *[quote_name(k) for k in keep])
+    return cleaned.selectExpr(
+        f"md5(concat({WAVE_NAME}, '-', src_response_id)) AS survey_response_id",
+        f"md5({WAVE_NAME}) AS survey_wave_id",
         "*",
     )
