@@ -23,11 +23,19 @@ ROW_ID = "staged_row_id"
 class SurveyBuild:
     """Lazy stages of one survey build over a folder of input tables."""
 
-    def __init__(self, spark: SparkSession, tables: SurveyTables, spec: SurveySpec | None = None, records: DataFrame | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        tables: SurveyTables,
+        spec: SurveySpec | None = None,
+        records: DataFrame | None = None,
+        strict_casts: bool = True,
+    ):
         self.spark = spark
         self.tables = tables
         self._spec = spec
         self._records = records
+        self.strict_casts = strict_casts
 
     @classmethod
     def from_root(cls, spark: SparkSession, root: str) -> SurveyBuild:
@@ -53,13 +61,13 @@ class SurveyBuild:
 
     @cached_property
     def staged(self) -> DataFrame:
-        return staging.stage_respondents(self.union, self.spec)
+        return staging.stage_respondents(self.union, self.spec, strict_casts=self.strict_casts)
 
     @cached_property
     def staged_rows(self) -> DataFrame:
         """Staged rows with a unique ``staged_row_id``, so exact repeats count separately."""
         union = harmonize.union_waves(self.records, self.spec, row_id=ROW_ID)
-        return staging.stage_respondents(union, self.spec, keep=(ROW_ID,))
+        return staging.stage_respondents(union, self.spec, strict_casts=self.strict_casts, keep=(ROW_ID,))
 
     # -- codebook and answers -------------------------------------------------
 

@@ -15,6 +15,7 @@ from wavefold.functions.csvline import csv_fields
 from wavefold.operators import answers, checks, harmonize, ingest_reports, model, profile, reports
 from wavefold.operators import ingest as ingest_ops
 from wavefold.plans import ingest as ingest_plan
+from wavefold.plans import merge as merge_plan
 from wavefold.plans import model as model_plan
 from wavefold.plans import quality
 from wavefold.plans.build import SurveyBuild
@@ -403,3 +404,24 @@ def publish_model(spark: SparkSession, root: str) -> DataFrame:
 def run_quality_checks(spark: SparkSession, root: str) -> DataFrame:
     """Run every quality check over one build; one verdict row per check."""
     return quality.run_quality_checks(spark, _build(spark, root), new_run_dir(spark, "checks"))
+
+
+# -- onboarding and merging reloaded waves ----------------------------------------------
+
+
+def onboard_new_wave(spark: SparkSession, root: str) -> DataFrame:
+    """Load the export files, then report per loaded wave and question what the model still needs."""
+    t = SurveyTables(spark, root)
+    results, _ = _run_ingest(spark, root)
+    cols = merge_plan.loaded_columns(spark, merge_plan.loaded_tables(spark, results, INGEST_DATABASE))
+    return merge_plan.onboard_new_wave(spark, cols, t.spec, t.choices, t.waves, t.wave_questions)
+
+
+def merge_wave_into_model(spark: SparkSession, root: str) -> DataFrame:
+    """Publish the model, load the export files, and upsert the listed reloaded waves."""
+    build = _build(spark, root)
+    model_root = model_plan.default_model_root(spark) + "-merge"
+    model_plan.build_survey_model(spark, build, model_root, database="survey_model_merge")
+    results, _ = _run_ingest(spark, root)
+    loaded = merge_plan.loaded_tables(spark, results, INGEST_DATABASE)
+    return merge_plan.merge_wave_into_model(spark, build, loaded, model_root, "survey_model_merge")
