@@ -1,7 +1,6 @@
 """Split one physical CSV line into its fields with built-in Spark expressions.
 
-Export files are parsed one physical line at a time, as the original loader did:
-the line is stripped of surrounding white space and split on commas. A field
+Export files are parsed one physical line at a time: the line is stripped of surrounding white space and split on commas. A field
 that starts with a double quote is quoted: inside it commas are data and a
 doubled quote stands for one quote; text after the closing quote is appended
 to the field; a quote that is never closed runs to the end of the line. A quote

@@ -1,8 +1,8 @@
 """Raw wave export files: listing and line-by-line parsing.
 
 Exports arrive as a file listing ``(file_path, length, modified_at)`` and their
-physical lines ``(file_path, line_no, line)``. Each line is parsed on its own,
-as the original loader did (see :mod:`wavefold.functions.csvline`), so parsing
+physical lines ``(file_path, line_no, line)``. Each line is parsed on its own
+(see :mod:`wavefold.functions.csvline`), so parsing
 is a narrow per-row step that splits across any number of tasks, however large
 a single file is. The listing is small (one row per file) and is broadcast
 after a size check.
