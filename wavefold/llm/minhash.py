@@ -36,11 +36,12 @@ MINIMA, BAND = 128, 4
 #: five standard deviations.
 BITS, SLACK = 2, 0.2
 
-#: Larger buckets are dealt into parts of this size; their documents meet others in other bands.
-BUCKET_ROWS = 50_000
+#: Larger buckets are dealt into parts of about this size; their documents meet others in other
+#: bands. One document in ``SEEN_OF`` is counted to find such buckets.
+BUCKET_ROWS, SEEN_OF = 50_000, 100
 
 #: Shingles that one task compares at once; larger groups are dealt into parts that share some members.
-GROUP_SHINGLES, SHARED_MEMBERS = 4_000_000, 64
+GROUP_SHINGLES, SHARED_MEMBERS = 2_000_000, 64
 
 _RANDOM = np.random.default_rng(20)
 _FACTORS = _RANDOM.integers(1, 1 << 62, MINIMA, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -87,10 +88,6 @@ def _sketches(texts: pd.Series) -> pd.DataFrame:
     return pd.DataFrame([sketch(t) for t in texts], columns=["n_shingles", "fingerprint", "bands", "bits"])
 
 
-def _shingle_sets(texts: pd.Series) -> pd.Series:
-    return pd.Series([shingles(t).view(np.int64) for t in texts])
-
-
 def estimates(one: np.ndarray, many: np.ndarray) -> np.ndarray:
     """Similarity of packed signatures, corrected for bits that agree by chance."""
     differ = (one ^ many).reshape(*many.shape[:-1], BITS, MINIMA // 64)
@@ -139,8 +136,9 @@ def _confirmed(similarity: int):
 
     def confirm(rows: pd.DataFrame) -> pd.DataFrame:
         ids = rows["id"].to_numpy()
-        sizes = rows["items"].map(len).to_numpy()
-        _, items = np.unique(np.concatenate(rows["items"].to_numpy()), return_inverse=True)
+        sets = [shingles(text) for text in rows["body"]]
+        sizes = np.array([len(s) for s in sets])
+        _, items = np.unique(np.concatenate(sets), return_inverse=True)
         owner, ends = np.repeat(np.arange(len(ids)), sizes), np.cumsum(sizes)
         held = np.zeros(items.max() + 1, dtype=bool)
 
@@ -149,9 +147,9 @@ def _confirmed(similarity: int):
             held[own] = True
             common = np.bincount(owner[held[items]], minlength=len(ids))
             held[own] = False
-            return 100 * common >= similarity * (sizes[i] + sizes - common)
+            return (common > 0) & (100 * common >= similarity * (sizes[i] + sizes - common))
 
-        central = np.argsort(-np.bincount(owner, np.bincount(items)[items]) / sizes, kind="stable")
+        central = np.argsort(-np.bincount(owner, np.bincount(items)[items]) / np.maximum(sizes, 1), kind="stable")
         place = np.argsort(central)
         group = link_groups(len(ids), lambda i: linked(central[i])[central])
         return pd.DataFrame({"a": ids, "b": ids[central][group[place]]})
@@ -174,8 +172,9 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     copies = known.join(first.select("fingerprint", "n_shingles", F.col("id").alias("b")), ["fingerprint", "n_shingles"]).select(F.col("id").alias("a"), "b")
 
     banded = first.select("id", "bits", F.explode("bands").alias("key"))
-    crowded = banded.groupBy("key").count().filter(F.col("count") > BUCKET_ROWS)
-    parts = F.coalesce(F.ceil(F.col("count") / BUCKET_ROWS), F.lit(1))
+    some = banded.filter(F.pmod(F.xxhash64("id", F.lit("crowd")), F.lit(SEEN_OF)) == 0)
+    crowded = some.groupBy("key").count().filter(F.col("count") > BUCKET_ROWS // SEEN_OF)
+    parts = F.coalesce(F.ceil(F.col("count") * SEEN_OF / BUCKET_ROWS), F.lit(1))
     dealt = banded.join(bounded_broadcast(crowded), "key", "left").withColumn("part", F.pmod(F.xxhash64("id"), parts))
     kind = first.schema["id"].dataType.simpleString()
     sorted_rows = dealt.select("key", "part", "id", "bits").repartition("key", "part").sortWithinPartitions("key", "part")
@@ -187,7 +186,7 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     everywhere = F.pmod(F.xxhash64("id", F.lit("shared")), F.ceil(F.col("members") / SHARED_MEMBERS)) == 0
     places = F.when(everywhere, F.sequence(F.lit(0), count - 1)).otherwise(F.array(F.pmod(F.xxhash64("id"), count).cast("int")))
     members = written(sized.join(weight, "component").select("id", "component", F.explode(places).alias("part")), "likely-members")
-    full = bodies.join(bounded_broadcast(members), "id").select("id", "component", "part", F.pandas_udf(_shingle_sets, "array<long>")("body").alias("items")).filter(F.size("items") > 0)
+    full = bodies.join(bounded_broadcast(members), "id").select("id", "component", "part", "body")
     links = full.groupBy("component", "part").applyInPandas(_confirmed(similarity), f"a {kind}, b {kind}")
 
     found = components(copies.union(links), "near-duplicates")
