@@ -37,7 +37,7 @@ class LogFrequencies:
         np.add.at(table, (rows, counts["lang"].map(languages.index)), counts["n"])
         self.at = dict(zip((k.encode() for k in keys), range(len(keys)), strict=True))
         logs = np.log((table + 0.1) / (table.sum(axis=0) + 0.1 * max(1, len(keys))))
-        self.scores = (logs - logs.mean(axis=1, keepdims=True)).astype(np.float32)
+        self.scores = (logs - logs.sum(axis=1, keepdims=True) / max(1, len(languages))).astype(np.float32)
 
 
 class WordScores(dict):

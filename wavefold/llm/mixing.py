@@ -52,7 +52,7 @@ class DomainClassifier:
         sizes = {r["domain"]: r["count"] for r in words.groupBy("domain").count().collect()}
         total = sum(sizes.values())
         self.domains = sorted(sizes)
-        size_of = F.create_map(*(F.lit(x) for pair in sizes.items() for x in pair)) if sizes else F.lit(None)
+        size_of = F.create_map(*(F.lit(x) for pair in sizes.items() for x in pair)) if sizes else F.create_map().cast("map<string,bigint>")
         counts = words.select("domain", F.explode("words").alias("word")).groupBy("word", "domain").count()
         everywhere = F.sum("count").over(Window.partitionBy("word"))
         own = F.col("count") / size_of[F.col("domain")]
