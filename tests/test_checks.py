@@ -78,3 +78,9 @@ def test_approx_distinct_within_tolerance(spark, small):
     for r in joined:
         assert r.exact is not None and r.approx_distinct is not None
         assert abs(r.approx_distinct - r.exact) <= max(1, 0.1 * r.exact)
+
+
+def test_unique_keys_are_compared_column_by_column(spark):
+    rows = [("a|b", "c"), ("a", "b|c"), ("", "x"), (None, "x"), ("d", "e"), ("d", "e")]
+    found = checks.check_unique(spark.createDataFrame(rows, "p string, q string"), ("p", "q"), "made_up").collect()
+    assert [(r.key_value, r.occurrences) for r in found] == [("d|e", 2)]

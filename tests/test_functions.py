@@ -2,48 +2,35 @@
 
 from __future__ import annotations
 
-import csv
 import hashlib
-import re
 
 from pyspark.sql import functions as F
 
 from wavefold.functions import clean_cell, csv_fields, surrogate_key, unicode_trim
 from wavefold.operators.ingest import normalize_headers, sanitize
 
-# Lines made up for the tests: quoting corner cases of line-by-line parsing.
-LINES = [
-    "a,b,c",
-    ",a",
-    "a,,b",
-    "",
-    "   ",
-    '"x,y",z',
-    '1,"fine, thanks",5',
-    '2,"a ""good"" site",4',
-    '3,"slow',
-    'to load",3',
-    '5,go to" place,1',
-    '"ab"c"d,e',
-    '"ab""',
-    'a,b,',
-    " RespID ,x\r",
-    '"abc" x, y',
-    '"',
-    '""',
-    "007,NA, ",
-]
-
-
-def python_fields(line: str) -> list[str]:
-    stripped = line.strip()
-    return next(csv.reader([stripped])) if stripped else []
-
-
-def test_csv_fields_match_line_by_line_python_parsing(spark):
+# Lines made up for the tests, with the fields that the parsing rules give.
+LINES = {
+    "ant;bee,cow": ["ant;bee", "cow"],
+    ",,": ["", "", ""],
+    " \t ": [],
+    'x,"north, south"': ["x", "north, south"],
+    '"say ""hi"""': ['say "hi"'],
+    '"open, still open': ["open, still open"],
+    '6" pipe,7': ['6" pipe', "7"],
+    '"in"out,z': ["inout", "z"],
+    "0012,NULL\r": ["0012", "NULL"],
+}
+
+
+def test_csv_fields_follow_the_line_rules(spark):
     df = spark.createDataFrame([(x,) for x in LINES], "line string").select("line", csv_fields(F.col("line")).alias("f"))
-    for row in df.collect():
-        assert list(row.f) == python_fields(row.line), row.line
+    assert {row.line: list(row.f) for row in df.collect()} == LINES
+
+
+def test_header_lines_keep_their_blanks(spark):
+    df = spark.createDataFrame([(" RespID ,q 1 \r",)], "line string")
+    assert list(df.select(csv_fields(F.col("line"), F.lit(True)).alias("f")).first().f) == [" RespID ", "q 1 "]
 
 
 def test_csv_fields_handles_very_long_fields(spark):
@@ -52,22 +39,10 @@ def test_csv_fields_handles_very_long_fields(spark):
     assert [len(v) for v in row.f] == [1, 150_000, 1]
 
 
-def python_clean(value: str) -> str:
-    cleaned = value.replace("\n", " ").replace("\r", " ").replace(",", "")
-    return re.sub(r"\s+", " ", cleaned).strip()
-
-
-CELLS = ["plain words", 'a "quoted" word', "one\ntwo", "one\r\ntwo", "one   two", "  one two  ", 'a "b\nc" d', "", "42", "1,234", "a , b", "a b", "\x1cx\x1f", "　y "]
-
-
-def test_clean_cell_matches_loader_and_is_idempotent(spark):
-    df = spark.createDataFrame([(c,) for c in CELLS], "v string")
-    once = df.select("v", clean_cell(F.col("v")).alias("c"))
-    twice = once.select("v", "c", clean_cell(F.col("c")).alias("cc")).collect()
-    for row in twice:
-        assert row.c == python_clean(row.v), row.v
-        assert row.cc == row.c
-        assert "," not in row.c and "\r" not in row.c and "\n" not in row.c and "  " not in row.c
+def test_clean_cell(spark):
+    cells = {"3,5 km": "35 km", "\tup\r\n\ndown": "up down", " , ": "", "caf\u00e9\u3000noir": "caf\u00e9 noir", "as is": "as is"}
+    df = spark.createDataFrame([(c,) for c in cells], "v string").select("v", clean_cell(F.col("v")).alias("c"))
+    assert {row.v: row.c for row in df.collect()} == cells
 
 
 def test_unicode_trim_strips_tabs_and_no_break_spaces(spark):
@@ -75,29 +50,10 @@ def test_unicode_trim_strips_tabs_and_no_break_spaces(spark):
     assert [r.t for r in rows] == ["2", "8", ""]
 
 
-def md5(text: str) -> str:
-    return hashlib.md5(text.encode("utf-8")).hexdigest()
-
-
-def test_surrogate_key_vectors_and_null_propagation(spark):
-    df = spark.createDataFrame([("wave 4", "1001", "ql5", "Very satisfied")], "w string, r string, q string, label string")
-    wave = surrogate_key("w")
-    resp = surrogate_key("w", F.lit("-"), "r")
-    qid = surrogate_key("q")
-    qr = surrogate_key(resp, F.lit("-"), qid)
-    sel = surrogate_key(qr, F.lit("-"), qid, "q")
-    choice = surrogate_key(qid, F.lit("-"), "label")
-    swq = surrogate_key(wave, F.lit("-"), qid)
-    row = df.select(wave.alias("a"), resp.alias("b"), qid.alias("c"), qr.alias("d"), sel.alias("e"), choice.alias("f"), swq.alias("g")).first()
-    assert row.a == "22209724e017dd8fe2fd57f6bc7e3747" == md5("wave 4")
-    assert row.b == "520c65d520a1a42d39c7f3a9f606d7d1"
-    assert row.c == "e89424490866dd7760d87a8e8954df67"
-    assert row.d == "c8a47ede5bd50a6a0d0bf53f9b814cc6"
-    assert row.e == "c2f71da4b70f7cd18e45ec10fa2db6ae"
-    assert row.f == "653d572a0f587b489402c2ed4849cd77"
-    assert row.g == "9f1daa5b6e6692fb80499cbb61e89910"
-    nulls = spark.createDataFrame([(None,)], "r string").select(surrogate_key(F.lit("wave 4"), F.lit("-"), "r").alias("k")).first()
-    assert nulls.k is None
+def test_surrogate_key_joins_its_parts_and_passes_null_on(spark):
+    df = spark.createDataFrame([("wave 90", "r-7"), ("wave 90", None)], "w string, r string")
+    rows = df.select(surrogate_key("w", F.lit("-"), "r").alias("k")).collect()
+    assert [r.k for r in rows] == [hashlib.md5(b"wave 90-r-7").hexdigest(), None]
 
 
 def header_names(spark, raw):

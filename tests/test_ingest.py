@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import csv
+import datetime
 import re
 from collections import Counter
 
@@ -39,11 +40,6 @@ def python_normalize(raw: list[str]) -> list[str]:
     return out
 
 
-def python_clean(value: str) -> str:
-    cleaned = value.replace("\n", " ").replace("\r", " ").replace(",", "")
-    return re.sub(r"\s+", " ", cleaned).strip()
-
-
 @pytest.fixture(scope="module")
 def brute(small):
     con = duckdb.connect()
@@ -54,16 +50,15 @@ def brute(small):
             files.setdefault(path, []).append((no, line))
     audit, headers = {}, {}
     for path, rows in files.items():
-        header = python_fields(rows[0][1].lstrip("﻿"))
+        header = next(csv.reader([rows[0][1].lstrip("﻿").rstrip("\r")]))
         headers[path] = python_normalize(header)
         width = len(header)
         for no, line in rows[1:]:
             fields = python_fields(line)
             if any(len(f) > MAX_FIELD for f in fields):
-                audit[(path, no)] = (False, 0, "field_too_long")
+                audit[(path, no)] = (False, "field_too_long")
             else:
-                changed = sum(1 for f in fields if python_clean(f) != f)
-                audit[(path, no)] = (len(fields) != width, changed, None)
+                audit[(path, no)] = (len(fields) != width, None)
     return {"audit": audit, "headers": headers}
 
 
@@ -75,7 +70,7 @@ def test_normalized_headers_match(spark, small, brute):
 
 
 def test_audit_matches_brute_force(spark, small, brute):
-    got = {(r.file_path, r.line_no): (r.is_jagged, r.cells_changed, r.reject_reason) for r in jobs.ingest_audit(spark, small).collect()}
+    got = {(r.file_path, r.line_no): (r.is_jagged, r.reject_reason) for r in jobs.ingest_audit(spark, small).collect()}
     assert got == brute["audit"]
 
 
@@ -112,7 +107,7 @@ def test_ingest_job_results_audit_and_redaction(spark, small, brute):
         if r.status == "error":
             assert r.rows_processed is None and r.error
             continue
-        kept = [v for (p, _), v in audit.items() if p == path and v[2] is None]
+        kept = [v for (p, _), v in audit.items() if p == path and v[1] is None]
         assert r.rows_processed == len(kept)
         assert r.jagged_rows_fixed == sum(1 for v in kept if v[0])
         table = spark.table(f"{jobs.INGEST_DATABASE}.{ingest_plan.wave_table_name(r.filename)}")
@@ -136,3 +131,16 @@ def test_reconcile_drops_only_rejects(spark, small):
     rows = jobs.reconcile_row_counts(spark, small).collect()
     assert all(r.dropped == 0 for r in rows if r.stage != "repaired")
     assert sum(r.dropped for r in rows) == jobs.quarantine_malformed(spark, small).count()
+
+
+def test_a_wave_table_holds_the_records_of_every_batch(spark, tmp_path):
+    """Two batches export the same wave; the second has one more column. The rows are made up."""
+    when = datetime.datetime(2024, 1, 1)
+    paths = [f"exports/batch_{i}/src_acme_wave_71.csv" for i in (1, 2)]
+    lines = [(paths[0], 1, "id,q 1,q_1"), (paths[0], 2, "a,1,2"), (paths[0], 3, "b,3,4"), (paths[1], 1, "id,q 1,q_1,extra"), (paths[1], 2, "c,5,6,7")]
+    files = spark.createDataFrame([(p, 10, when) for p in paths], "file_path string, length long, modified_at timestamp")
+    export = spark.createDataFrame(lines, "file_path string, line_no long, line string")
+    results = ingest_plan.ingest_wave_exports(spark, files, export, (), str(tmp_path), "two_batches").collect()
+    assert [(r.status, r.rows_processed) for r in results] == [("success", 2), ("success", 1)]
+    rows = spark.table("two_batches.src_acme_wave_71").orderBy("id").collect()
+    assert [tuple(r) for r in rows] == [("a", "1", "2", None), ("b", "3", "4", None), ("c", "5", "6", "7")]

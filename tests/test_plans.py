@@ -23,4 +23,4 @@ def test_survey_responses_labels_without_shuffling_respondents(spark, small):
 
 def test_records_scan_pushes_the_wave_filter(spark, small):
     plan = plan_text(jobs.question_response_selections(spark, small))
-    assert "PushedFilters: [In(table_name" in plan or "table_name" in plan
+    assert "In(table_name, [" in plan.split("PushedFilters: ")[1].split("ReadSchema")[0]

@@ -49,12 +49,16 @@ def _unquote(token: Column) -> Column:
     return F.when(token.startswith('"'), F.concat(body, tail)).otherwise(token)
 
 
-def csv_fields(line: Column) -> Column:
+def csv_fields(line: Column, is_header: Column | None = None) -> Column:
     """``array<string>`` of the fields of one physical line (empty for a blank line).
 
+    A header line keeps its surrounding blanks and only loses a carriage return.
+
     Values are never type-converted: ``'007'`` and ``'NA'`` stay as written.
     """
     stripped = strip_line(line)
+    if is_header is not None:
+        stripped = F.when(is_header, F.regexp_replace(line, "\r$", "")).otherwise(stripped)
     tokens = F.regexp_extract_all(F.concat(F.lit(","), stripped), F.lit(_FIELD), 1)
     return F.when(stripped == "", F.array().cast("array<string>")).otherwise(
         F.transform(tokens, _unquote)

@@ -1,80 +1,72 @@
-"""Stage harmonised respondent rows: ids, typed weights, trimmed codes and keys.
+"""Stage harmonised respondent rows: typed figures, trimmed codes and answers, and keys.
 
-Staging is one ``select`` over the harmonised rows, a narrow transformation with
-no shuffle. Its output keeps one row per harmonised row (no de-duplication).
+What a staged row holds follows from ``DEMOGRAPHICS`` and the survey's spec: one
+code per demographic, one column per answer column of the master list. Staging
+is a narrow transformation; it keeps every row and shuffles nothing.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 
 from wavefold.functions.text import blank_to_null_sql, quote_name, unicode_trim_sql
 from wavefold.operators.harmonize import WAVE_NAME
 from wavefold.spec import SurveySpec
 
-# Demographic code columns of a staged row, in output order.
-CODE_COLUMNS = (
-    "gender_code",
-    "age_code",
-    "qualification_code",
-    "government_office_region_code",
-    "ethnicity_code",
-    "is_english_main_language_code",
+
+@dataclass(frozen=True)
+class Demographic:
+    """One coded demographic: its label list, its field in the spec, and whether a blank code is no code."""
+
+    dimension: str
+    field: str
+    blank_is_null: bool = False
+
+    @property
+    def column(self) -> str:
+        return "age_code" if self.dimension == "age_group" else f"{self.dimension}_code"
+
+
+DEMOGRAPHICS = (
+    Demographic("age_group", "age", blank_is_null=True),
+    Demographic("gender", "gender", blank_is_null=True),
+    Demographic("is_english_main_language", "language", blank_is_null=True),
+    Demographic("ethnicity", "ethnicity"),
+    Demographic("government_office_region", "region"),
+    Demographic("qualification", "qualification"),
 )
 
 # Staged code column -> the dimension of its label list.
-CODE_DIMENSIONS = {
-    "age_code": "age_group",
-    "gender_code": "gender",
-    "qualification_code": "qualification",
-    "ethnicity_code": "ethnicity",
-    "government_office_region_code": "government_office_region",
-    "is_english_main_language_code": "is_english_main_language",
-}
+CODE_DIMENSIONS = {d.column: d.dimension for d in DEMOGRAPHICS}
+CODE_COLUMNS = tuple(CODE_DIMENSIONS)
 
 
 def stage_respondents(union: DataFrame, spec: SurveySpec, strict_casts: bool = True, keep: tuple[str, ...] = ()) -> DataFrame:
     """One staged row per harmonised row.
 
-    - ``src_response_id`` is the first non-NULL id column, then trimmed, so an
-      empty ``responseid`` wins over a filled ``respid``.
-    - ``weight`` and ``imd_quartile_country`` are cast strictly (a bad value
-      fails the job) unless ``strict_casts`` is False, when they become NULL.
-    - Gender, age, language, employment and social grade are trimmed with
-      blanks made NULL; qualification, region and ethnicity are trimmed only.
-    - Every answer column is trimmed with blanks made NULL.
-    - ``survey_response_id`` = md5(wave_name || '-' || src_response_id) and
-      ``survey_wave_id`` = md5(wave_name).
-
+    The respondent id is the first of the spec's id columns that is not NULL,
+    even if it is empty. A weight or quartile that is no number fails the job,
+    or becomes NULL without ``strict_casts``. Columns the union lacks are NULL.
     Columns named in ``keep`` pass through unchanged (e.g. a row id).
     """
-    s = spec.staging
-    have = set(union.columns)
-
-    def src(name: str) -> str:
-        return quote_name(name) if name in have else "CAST(NULL AS STRING)"
-
-    cast = "CAST" if strict_casts else "try_cast"
-    wave = f"nullif({unicode_trim_sql(f'replace({WAVE_NAME}, \'_\', \' \')')}, '')"
-    response_id = unicode_trim_sql(f"coalesce({', '.join(src(c) for c in s.response_ids)})")
-    base = [
-        f"{wave} AS {WAVE_NAME}",
-        f"{response_id} AS src_response_id",
-        f"{cast}({src(s.weight)} AS DOUBLE) AS weight",
-        f"{cast}({src(s.quartile)} AS BIGINT) AS imd_quartile_country",
-        f"{blank_to_null_sql(src(s.gender))} AS gender_code",
-        f"{blank_to_null_sql(src(s.age))} AS age_code",
-        f"{unicode_trim_sql(src(s.qualification))} AS qualification_code",
-        f"{unicode_trim_sql(src(s.region))} AS government_office_region_code",
-        f"{unicode_trim_sql(src(s.ethnicity))} AS ethnicity_code",
-        f"{blank_to_null_sql(src(s.language))} AS is_english_main_language_code",
-        f"{blank_to_null_sql(src(s.employment))} AS employmentstatus",
-        f"{blank_to_null_sql(src(s.social_grade))} AS socioeconomicgrade",
-    ]
-    answers = [f"{blank_to_null_sql(src(c))} AS {quote_name(c)}" for c in spec.answer_columns]
-    cleaned = union.selectExpr(*base, *answers, *[quote_name(k) for k in keep])
-    return cleaned.selectExpr(
-        f"md5(concat({WAVE_NAME}, '-', src_response_id)) AS survey_response_id",
-        f"md5({WAVE_NAME}) AS survey_wave_id",
-        "*",
-    )
+    present = {name: quote_name(name) for name in union.columns}
+
+    def source(name: str) -> str:
+        return present.get(name, "CAST(NULL AS STRING)")
+
+    number = "CAST" if strict_casts else "try_cast"
+    staged = {
+        WAVE_NAME: WAVE_NAME,
+        "src_response_id": unicode_trim_sql(f"coalesce({', '.join(map(source, spec.staging.response_ids))})"),
+        "weight": f"{number}({source(spec.staging.weight)} AS DOUBLE)",
+        "imd_quartile_country": f"{number}({source(spec.staging.quartile)} AS BIGINT)",
+    }
+    for demographic in DEMOGRAPHICS:
+        trim = blank_to_null_sql if demographic.blank_is_null else unicode_trim_sql
+        staged[demographic.column] = trim(source(getattr(spec.staging, demographic.field)))
+    staged |= {quote_name(name): blank_to_null_sql(source(name)) for name in spec.answer_columns}
+    staged |= {quote_name(name): quote_name(name) for name in keep}
+    rows = union.selectExpr(*(f"{value} AS {name}" for name, value in staged.items()))
+    return rows.selectExpr(f"md5(concat({WAVE_NAME}, '-', src_response_id)) AS survey_response_id", f"md5({WAVE_NAME}) AS survey_wave_id", "*")

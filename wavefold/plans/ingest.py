@@ -22,6 +22,7 @@ from __future__ import annotations
 
 import datetime
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -140,7 +141,7 @@ def ingest_wave_exports(
     many newly loaded files (to exercise restarts).
     """
     run = IngestRun(spark, root.rstrip("/"), database, tuple(sensitive), max_field)
-    started = datetime.datetime.now(datetime.timezone.utc).replace(tzinfo=None)
+    started = datetime.datetime.now(datetime.timezone.utc)
     manifest_rows = wave_manifest_rows(files)
     records = parse(files, lines)
     headers = headers_of(records, run.sensitive)
@@ -160,13 +161,18 @@ def ingest_wave_exports(
         kept_only.withColumn("attempt", F.lit(attempt)).select(*OUTCOME_COLUMNS).write.partitionBy("attempt", "wave").parquet(run.outcomes_path, mode="append")
         written = spark.read.parquet(run.outcomes_path).where(F.col("attempt") == attempt)
         summaries = {r["file_path"]: r for r in file_summaries(written).collect()}
-        head_rows = {r["file_path"]: r for r in headers.where(F.col("file_path").isin(todo_paths)).select("file_path", "removed", "kept_columns").collect()}
+        head_rows = {r["file_path"]: r for r in headers.select("file_path", "removed", "kept_columns").collect()}
+        attempts = {path: row["attempt"] for path, row in done.items() if path in results} | dict.fromkeys(todo_paths, attempt)
         loaded = 0
-        for m in todo:
-            result = _load_one(run, m, written, summaries.get(m["file_path"]), head_rows.get(m["file_path"]))
-            results[m["file_path"]] = result
-            _record_done(run, m, result, attempt)
-            loaded += 1
+        for table in sorted({wave_table_name(m["filename"]) for m in todo}):
+            members = [m for m in manifest_rows if wave_table_name(m["filename"]) == table]
+            loads = _load_wave(run, table, members, attempts, summaries, head_rows)
+            for m in members:
+                if m["file_path"] in loads and m in todo:
+                    result = results[m["file_path"]] = loads[m["file_path"]]
+                    if result["status"] == "success":
+                        _record_done(run, m, result, attempt)
+                    loaded += 1
             if stop_after is not None and loaded >= stop_after and loaded < len(todo):
                 raise StopIngest(f"stopped after {loaded} files")
     ordered = [results[m["file_path"]] for m in manifest_rows]
@@ -200,28 +206,62 @@ def wave_manifest_rows(files: DataFrame) -> list:
     )
 
 
-def _load_one(run: IngestRun, m, written: DataFrame, summary, head) -> dict:
-    """Write one file's wave table; any failure becomes an ``error`` result."""
-    base = {"wave": m["wave"], "file_path": m["file_path"], "filename": m["filename"]}
+def unique_columns(names: list[str]) -> list[str]:
+    """Names made distinct, upper and lower case alike, by counting up a suffix."""
+    taken: set[str] = set()
+    out = []
+    for name in names:
+        free, count = name, 0
+        while free.lower() in taken:
+            count += 1
+            free = f"{name}_{count}"
+        taken.add(free.lower())
+        out.append(free)
+    return out
+
+
+def _load_wave(run: IngestRun, table_name: str, members: list, attempts: dict[str, str], summaries: dict, heads: dict) -> dict[str, dict]:
+    """Write one wave table from the kept records of all of its files; returns a result per file.
+
+    Files are read from the attempts that parsed them. Files with equal headers
+    are read together, and a column that only some files have is NULL for the
+    others. A failure becomes an ``error`` result of every file.
+    """
+    failed = dict.fromkeys(("rows_processed", "jagged_rows_fixed", "text_columns_removed", "output_size_mb"))
+    base = {m["file_path"]: {"wave": m["wave"], "file_path": m["file_path"], "filename": m["filename"]} for m in members}
+    empty = {p: {**b, **failed, "status": "error", "error": "empty file: no header line"} for p, b in base.items() if p not in heads}
+    by_header: dict[tuple[str, ...], list[str]] = {}
+    for path in base:
+        if path in heads:
+            by_header.setdefault(tuple(heads[path]["kept_columns"]), []).append(path)
+    if not by_header:
+        return empty
     try:
-        if head is None:
-            raise ValueError("empty file: no header line")
-        cols = list(head["kept_columns"])
-        rows = written.where((F.col("wave") == m["wave"]) & (F.col("file_path") == m["file_path"]) & F.col("reject_reason").isNull())
-        table = rows.select(*[F.element_at("values", i + 1).alias(c) for i, c in enumerate(cols)])
-        table_name = wave_table_name(m["filename"])
+        outcomes = run.spark.read.parquet(run.outcomes_path).where(F.col("reject_reason").isNull())
+        parts = []
+        for columns, paths in by_header.items():
+            wanted = run.spark.createDataFrame([(p, attempts[p]) for p in paths], "file_path string, attempt string")
+            rows = outcomes.where(F.col("wave") == members[0]["wave"]).join(wanted, ["file_path", "attempt"], "left_semi")
+            parts.append(rows.select(*(F.element_at("values", i + 1).alias(c) for i, c in enumerate(unique_columns(list(columns))))))
+        table = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
         path = sinks.replace_table(run.spark, table, f"{run.root}/tables", run.database, table_name)
-        return {
-            **base,
-            "status": "success",
-            "rows_processed": summary["rows_processed"] if summary else 0,
-            "jagged_rows_fixed": summary["jagged_rows_fixed"] if summary else 0,
-            "text_columns_removed": list(head["removed"]),
-            "output_size_mb": sinks.written_size_mb(run.spark, path),
-            "error": None,
-        }
+        size = sinks.written_size_mb(run.spark, path)
     except Exception as exc:
-        return {**base, "status": "error", "rows_processed": None, "jagged_rows_fixed": None, "text_columns_removed": None, "output_size_mb": None, "error": str(exc).splitlines()[0][:500]}
+        return empty | {p: {**b, **failed, "status": "error", "error": str(exc)} for p, b in base.items() if p not in empty}
+    loads = {}
+    for file_path, b in base.items():
+        if file_path not in empty:
+            counts = summaries.get(file_path)
+            loads[file_path] = {
+                **b,
+                "status": "success",
+                "rows_processed": counts["rows_processed"] if counts else 0,
+                "jagged_rows_fixed": counts["jagged_rows_fixed"] if counts else 0,
+                "text_columns_removed": list(heads[file_path]["removed"]),
+                "output_size_mb": size,
+                "error": None,
+            }
+    return empty | loads
 
 
 def summary_frame(results: DataFrame, processed_at: datetime.datetime) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +11,8 @@ from wavefold.operators import checks, harmonize, model
 from wavefold.plans.build import SurveyBuild
 from wavefold.sources.tables import SurveyTables
 
+log = logging.getLogger(__name__)
+
 
 def _check_relations(b: SurveyBuild) -> dict[str, DataFrame]:
     return {
@@ -130,5 +133,6 @@ def run_quality_checks(spark: SparkSession, build: SurveyBuild, folder: str, exp
             n = spark.read.parquet(path).count()
             rows.append((name, n, n == 0))
         except Exception:
+            log.exception("check %s could not run", name)
             rows.append((name, None, False))
     return spark.createDataFrame(rows, "check_name string, violations long, passed boolean")

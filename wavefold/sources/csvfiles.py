@@ -12,10 +12,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def write_csv_files(lines: DataFrame, folder: str, partitions: int | None = None) -> str:
-    """Write (file_path, line_no, line) as text under ``folder/file=<name>/``; returns ``folder``."""
-    named = lines.select(F.regexp_extract("file_path", r"([^/]*)$", 1).alias("file"), "line_no", "line")
-    n = partitions or max(1, lines.sparkSession.sparkContext.defaultParallelism)
-    ordered = named.repartitionByRange(n, "file", "line_no").sortWithinPartitions("file", "line_no")
+def write_csv_files(lines: DataFrame, folder: str) -> str:
+    """Write (file_path, line_no, line) as text under ``folder/file=<path>/``; returns ``folder``.
+
+    The whole path names the folder, so files of one name in several batches stay apart.
+    """
+    named = lines.select(F.col("file_path").alias("file"), "line_no", "line")
+    ordered = named.repartitionByRange("file", "line_no").sortWithinPartitions("file", "line_no")
     ordered.select("file", "line").write.mode("error").partitionBy("file").text(folder)
     return folder

@@ -68,4 +68,4 @@ def parse_export_records(files: DataFrame, lines: DataFrame, keep_wave: bool = F
     is_header = F.col("line_no") == 1
     line = F.when(is_header, drop_byte_order_mark(F.col("line"))).otherwise(F.col("line"))
     extra = ["wave", "filename"] if keep_wave else []
-    return wl.select("file_path", *extra, "line_no", is_header.alias("is_header"), csv_fields(line).alias("fields"))
+    return wl.select("file_path", *extra, "line_no", is_header.alias("is_header"), csv_fields(line, is_header).alias("fields"))

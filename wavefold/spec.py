@@ -45,8 +45,6 @@ class StagingColumns:
     region: str = "gor_code"
     ethnicity: str = "ethnicity"
     language: str = "lang"
-    employment: str = "employmentstatus"
-    social_grade: str = "socioeconomicgrade"
 
 
 @dataclass(frozen=True)
