@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wavefold.llm.text import folded_words, sampled
+from wavefold.llm.text import folded_words, sampled, written
 
 #: Longest character run used for unseen words.
 MAX_GRAM = 5
@@ -80,6 +80,7 @@ def learn_languages(train: DataFrame, doc_id: str, text: str, lang: str, max_doc
     rows = train.select(F.col(doc_id).alias("id"), F.col(text).alias("body"), F.col(lang).alias("lang")).filter("body is not null and lang is not null")
     word = F.explode(F.split(F.lower("body"), r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"))
     words = sampled(rows, F.col("id"), max_docs).select("lang", word.alias("key")).filter("key <> ''").groupBy("lang", "key").agg(F.count("*").alias("n"))
+    words = written(words, "language-words")
     counts = words.toArrow().to_pandas()
     padded = F.concat(F.lit(" "), "key", F.lit(" "))
     runs = F.flatten(F.transform(F.sequence(F.lit(1), F.lit(MAX_GRAM)), lambda size: F.transform(F.sequence(F.lit(1), F.greatest(F.lit(1), F.length(padded) - size + 1)), lambda at: F.substring(padded, at, size))))
