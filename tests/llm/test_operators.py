@@ -7,6 +7,7 @@ import re
 
 import pytest
 
+from wavefold.llm import minhash
 from wavefold.llm.decontaminate import find_benchmark_text, remove_benchmark_text
 from wavefold.llm.language_id import identify_languages
 from wavefold.llm.license_scan import scan_licenses
@@ -146,6 +147,17 @@ def test_near_copies_match_all_pairs(spark):
     assert {r["doc_id"] for r in drop_near_duplicates(docs).collect()} == set(group)
 
 
+def test_no_link_is_lost_between_parts_of_crowded_groups(spark, monkeypatch):
+    """Texts change word by word, so each is linked with its neighbours only; limits are tiny."""
+    for name, value in {"BUCKET_ROWS": 4, "SEEN_OF": 1, "GROUP_SHINGLES": 300, "SHARED_MEMBERS": 1}.items():
+        monkeypatch.setattr(minhash, name, value)
+    words, changed = sentence(1, 80).split(), sentence(2, 80).split()
+    chain = [" ".join(changed[: 2 * i] + words[2 * i :]) for i in range(30)]
+    docs = frame(spark, [(i, text) for i, text in enumerate(chain)] + [(50, sentence(3, 80)), (51, sentence(4, 80))])
+    found = {r["doc_id"]: r["component_id"] for r in near_duplicates(docs).collect()}
+    assert found == {i: 0 for i in range(30)} | {50: 50, 51: 51}
+
+
 def test_repeats_match_a_scan_of_every_string(spark):
     shared, line = sentence(70, 60), "é" * 70 + " "
     docs = [(i, t) for i, t in enumerate([sentence(71, 40) + shared, shared[40:] + sentence(72, 9), line * 3, "-" * 450, shared, "x" + shared[:150] + line * 2, sentence(73, 5)])]
