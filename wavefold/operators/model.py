@@ -201,7 +201,11 @@ def survey_wave_questions(wave_questions: DataFrame, waves_table: DataFrame, que
 
 def question_responses(decoded: DataFrame) -> DataFrame:
     """One row per distinct (respondent key, question key) of the decoded answers."""
-    pairs = dedupe_by_key(decoded, ["survey_response_id", "question_id"])
+    return question_responses_of(dedupe_by_key(decoded, ["survey_response_id", "question_id"]))
+
+
+def question_responses_of(pairs: DataFrame) -> DataFrame:
+    """Distinct (respondent key, question key) pairs as question responses."""
     return pairs.select(
         surrogate_key("survey_response_id", F.lit("-"), "question_id").alias("question_response_id"),
         "survey_response_id",

@@ -24,11 +24,13 @@ import datetime
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wavefold.operators import ingest as ops
+from wavefold.session import bounded_broadcast
 from wavefold.sources import exports, sinks
 
 RESULT_SCHEMA = T.StructType(
@@ -50,6 +52,10 @@ RESULT_SCHEMA = T.StructType(
 OUTCOME_COLUMNS = ("file_path", "wave", "filename", "line_no", "n_fields", "longest_field", "reject_reason", "is_jagged", "cells_changed", "values", "attempt")
 
 
+#: The error of a file without any line.
+NO_HEADER = "empty file: no header line"
+
+
 class StopIngest(RuntimeError):
     """Raised to interrupt a run after a given number of files (used to test restarts)."""
 
@@ -101,17 +107,22 @@ def wave_table_name(filename: str) -> str:
     return filename[: -len(".csv")] if filename.endswith(".csv") else filename
 
 
-def _done_files(run: IngestRun) -> dict[str, tuple]:
-    """Files a previous attempt finished, keyed by path: (length, modified_at, result row)."""
+def finished_files(spark: SparkSession, root: str) -> DataFrame | None:
+    """The ledger row of the latest successful load of every file, or None before the first one."""
     try:
-        ledger = run.spark.read.parquet(run.ledger_path)
-    except Exception:
-        return {}
-    done = {}
-    for r in ledger.collect():
-        if r["file_path"] not in done or r["attempt"] > done[r["file_path"]]["attempt"]:
-            done[r["file_path"]] = r
-    return done
+        ledger = spark.read.parquet(f"{root.rstrip('/')}/_ledger")
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
+    latest = F.max_by(F.struct(*ledger.columns), "attempt")
+    return ledger.groupBy("file_path").agg(latest.alias("latest")).select("latest.*")
+
+
+def _done_files(run: IngestRun) -> dict[str, Row]:
+    """Files a previous attempt finished, by path."""
+    ledger = finished_files(run.spark, run.root)
+    return {r["file_path"]: r for r in ledger.collect()} if ledger is not None else {}
 
 
 def _record_done(run: IngestRun, file_row, result: dict, attempt: str) -> None:
@@ -229,7 +240,7 @@ def _load_wave(run: IngestRun, table_name: str, members: list, attempts: dict[st
     """
     failed = dict.fromkeys(("rows_processed", "jagged_rows_fixed", "text_columns_removed", "output_size_mb"))
     base = {m["file_path"]: {"wave": m["wave"], "file_path": m["file_path"], "filename": m["filename"]} for m in members}
-    empty = {p: {**b, **failed, "status": "error", "error": "empty file: no header line"} for p, b in base.items() if p not in heads}
+    empty = {p: {**b, **failed, "status": "error", "error": NO_HEADER} for p, b in base.items() if p not in heads}
     by_header: dict[tuple[str, ...], list[str]] = {}
     for path in base:
         if path in heads:
@@ -305,25 +316,18 @@ def read_latest_summary(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema(SUMMARY_SCHEMA).json(f"{folder}/{latest}")
 
 
-def _ledger(spark: SparkSession, root: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(f"{root.rstrip('/')}/_ledger")
-    except Exception:
-        return None
-
-
 def read_audit(spark: SparkSession, root: str) -> DataFrame:
     """The per-record audit of the finished files of an ingest folder.
 
     Each record's outcome is read from the attempt the ledger says finished its
     file, so a restarted run neither loses nor repeats a record.
     """
-    ledger = _ledger(spark, root)
+    ledger = finished_files(spark, root)
     outcomes = spark.read.parquet(f"{root.rstrip('/')}/_outcomes")
     if ledger is None:
         return ops.ingest_audit(outcomes.limit(0))
-    finished = ledger.where(F.col("status") == "success").select("file_path", "attempt").distinct()
-    return ops.ingest_audit(outcomes.join(F.broadcast(finished), ["file_path", "attempt"], "left_semi"))
+    finished = bounded_broadcast(ledger.select("file_path", "attempt"))
+    return ops.ingest_audit(outcomes.join(finished, ["file_path", "attempt"], "left_semi"))
 
 
 def read_wave_table(spark: SparkSession, database: str, table: str) -> DataFrame:

@@ -24,6 +24,8 @@ from wavefold.session import new_run_dir
 from wavefold.sources import exports
 from wavefold.sources.csvfiles import write_csv_files
 from wavefold.sources.tables import SurveyTables
+from wavefold.streaming.answers import stream_answers
+from wavefold.streaming.exports import stream_exports
 
 
 def _build(spark: SparkSession, root: str) -> SurveyBuild:
@@ -387,6 +389,31 @@ def resume_wave_ingest(spark: SparkSession, root: str) -> DataFrame:
     return _run_ingest(spark, root, folder)[0]
 
 
+# -- streams ---------------------------------------------------------------------------------
+
+
+def arriving_rows(spark: SparkSession, path: str) -> DataFrame:
+    """A Parquet table read as a stream: each new file of it brings rows.
+
+    Spark streams plain paths from folders only. Written as a pattern that matches
+    nothing else, ``path`` may also be a single file.
+    """
+    return spark.readStream.schema(spark.read.parquet(path).schema).parquet(f"{path[:-1]}[{path[-1]}]")
+
+
+def stream_answer_decode(spark: SparkSession, root: str) -> DataFrame:
+    """Decode the respondent table as a stream; returns the selections written."""
+    t = SurveyTables(spark, root)
+    return stream_answers(spark, t, arriving_rows(spark, t.path("poll_records")), new_run_dir(spark, "answer-stream"))[0]
+
+
+def stream_export_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """Ingest the listed export files as a stream; returns the totals per wave."""
+    t = SurveyTables(spark, root)
+    files = arriving_rows(spark, t.path("poll_export_files"))
+    return stream_exports(spark, files, t.path("poll_export_lines"), t.spec.sensitive, new_run_dir(spark, "export-stream"), "wavefold_stream")
+
+
 # -- whole-model jobs ----------------------------------------------------------------------
 
 
