@@ -12,7 +12,7 @@ import pytest
 
 from wavefold.plans import ingest as ingest_plan
 from wavefold.plans import jobs
-from wavefold.sources.tables import SurveyTables
+from wavefold.sources.csvfiles import read_export_files
 
 WAVE_FILE = re.compile(r"^src_[^/]+_wave_([0-9]+)\.csv$")
 MAX_FIELD = 131072
@@ -86,17 +86,31 @@ def test_repair_pads_and_cuts_to_header_width(spark, small, brute):
         assert r.is_jagged == (r.n_fields != widths[r.file_path])
 
 
-def test_clean_csv_has_no_width_or_newline_problems(spark, small):
-    from wavefold.functions.csvline import csv_fields
-    from pyspark.sql import functions as F
-
-    from wavefold.operators.ingest_reports import check_clean_csv
-
-    lines = jobs.clean_csv_lines(spark, small)
-    parsed = lines.select("file_path", "line_no", (F.col("line_no") == 1).alias("is_header"), csv_fields(F.col("line")).alias("fields"))
-    assert check_clean_csv(parsed).count() == 0
-    raw = jobs.check_clean_csv(spark, small)
-    assert raw.where("issue = 'width'").count() > 0
+def test_written_clean_csv_keeps_every_line_and_has_no_problems(spark, small):
+    expected = Counter(map(tuple, jobs.clean_csv_lines(spark, small).collect()))
+    assert Counter(map(tuple, jobs.write_clean_csv(spark, small).collect())) == expected
+    assert jobs.check_clean_csv(spark, small).count() == 0
+    assert jobs.check_export_records(spark, small).where("issue = 'width'").count() > 0
+
+
+def test_lines_of_text_files_are_numbered_over_blocks(spark, tmp_path):
+    """Two made-up files, read in blocks of 50 bytes; one has blank lines and carriage returns."""
+    texts = {"a/src_acme_wave_1.csv": [f"line {i}" for i in range(200)], "b/notes.txt": ["x\r", "", "y", "", "z"]}
+    for name, lines in texts.items():
+        (tmp_path / name).parent.mkdir()
+        (tmp_path / name).write_bytes("\n".join(lines).encode())
+    (tmp_path / "b" / "empty.csv").touch()
+    before = {k: spark.conf.get(k) for k in ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes")}
+    try:
+        for key in before:
+            spark.conf.set(key, "50")
+        files, lines = read_export_files(spark, str(tmp_path))
+        found = sorted((r.file_path.split(str(tmp_path) + "/")[1], r.line_no, r.line) for r in lines.collect())
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+    assert found == sorted((name, i + 1, line) for name, lines in texts.items() for i, line in enumerate(lines))
+    assert {r.file_path.split(str(tmp_path) + "/")[1]: r.length for r in files.collect()} == {name: len("\n".join(lines)) for name, lines in texts.items()}
 
 
 def test_ingest_job_results_audit_and_redaction(spark, small, brute):

@@ -22,7 +22,7 @@ from wavefold.plans.build import SurveyBuild
 from wavefold.plans.quality import check_not_null_report, check_unique_report, codebook_tables
 from wavefold.session import new_run_dir
 from wavefold.sources import exports
-from wavefold.sources.csvfiles import write_csv_files
+from wavefold.sources.csvfiles import read_csv_files, write_csv_files
 from wavefold.sources.tables import SurveyTables
 from wavefold.streaming.answers import stream_answers
 from wavefold.streaming.exports import stream_exports
@@ -312,7 +312,16 @@ def top_jagged_waves(spark: SparkSession, root: str) -> DataFrame:
 
 
 def check_clean_csv(spark: SparkSession, root: str) -> DataFrame:
-    """Width and line-break problems of export records, read line by line (raw files)."""
+    """Write the clean CSVs, read them back, and report width and line-break problems."""
+    fields = csv_fields(F.col("line"), F.lit(True))
+    # An empty line is one empty cell: these files have no blank lines between records.
+    cells = F.when(F.col("line") == "", F.array(F.lit(""))).otherwise(fields)
+    written = write_clean_csv(spark, root)
+    return ingest_reports.check_clean_csv(written.select("file_path", "line_no", (F.col("line_no") == 1).alias("is_header"), cells.alias("fields")))
+
+
+def check_export_records(spark: SparkSession, root: str) -> DataFrame:
+    """Width and line-break problems of the raw export records."""
     return ingest_reports.check_clean_csv(_records(SurveyTables(spark, root)))
 
 
@@ -325,11 +334,8 @@ def clean_csv_lines(spark: SparkSession, root: str) -> DataFrame:
 
 
 def write_clean_csv(spark: SparkSession, root: str) -> DataFrame:
-    """Write one clean CSV per wave file into a new run folder; returns its lines."""
-    lines = clean_csv_lines(spark, root)
-    folder = new_run_dir(spark, "clean-csv")
-    write_csv_files(lines, folder)
-    return lines
+    """Write one clean CSV per wave file into a new run folder; returns the lines as written."""
+    return read_csv_files(spark, write_csv_files(clean_csv_lines(spark, root), new_run_dir(spark, "clean-csv")))
 
 
 def _run_ingest(spark: SparkSession, root: str, folder: str | None = None, stop_after: int | None = None) -> tuple[DataFrame, str]:
