@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wavefold.functions.text import blank_to_null, clean_cell
+from wavefold.functions.text import blank_to_null, clean_cell, quote_name
 from wavefold.operators.harmonize import WAVE_NAME, wave_name_of, wave_number
 
 
@@ -96,3 +96,28 @@ def clean_cells(records: DataFrame, text_columns: Sequence[str]) -> DataFrame:
     long = long.where(F.col("original").isNotNull())
     cleaned = clean_cell(F.col("original"))
     return long.select("table_name", "column_name", "original", cleaned.alias("cleaned"), (cleaned != F.col("original")).alias("changed"))
+
+
+# An e-mail address or a phone number anywhere in a cell. Of the part before an @, one character is enough to tell.
+PERSONAL_DATA = {
+    "email": r"[A-Za-z0-9._%+-]@[A-Za-z0-9.-]+\.[A-Za-z]{2}",
+    "phone": r"(?<![0-9])[0+](?:[ -]?[0-9]){9}",
+}
+
+
+def find_personal_data(records: DataFrame, sensitive: Sequence[str]) -> DataFrame:
+    """Per wave table, column and kind ('email' or 'phone'): the number of cells that hold one.
+
+    ``listed`` tells whether the column is already on the list of sensitive ones.
+    Rows emit only their finds, never any text, and these are summed before the
+    shuffle.
+    """
+    columns = [c for c in records.columns if c != "table_name"]
+    found = [
+        F.when(F.col(quote_name(c)).cast("string").rlike(pattern), F.struct(F.lit(c).alias("column_name"), F.lit(kind).alias("kind")))
+        for c in columns
+        for kind, pattern in PERSONAL_DATA.items()
+    ]
+    finds = records.select("table_name", F.inline(F.array_compact(F.array(*found))))
+    listed = F.lower("column_name").isin([name.lower() for name in sensitive])
+    return finds.groupBy("table_name", "column_name", "kind").agg(F.count(F.lit(1)).alias("cells")).withColumn("listed", listed)

@@ -8,6 +8,8 @@ compose live in :mod:`wavefold.operators`.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -293,6 +295,15 @@ def ingest_audit(spark: SparkSession, root: str) -> DataFrame:
     return ingest_ops.ingest_audit(_outcomes(SurveyTables(spark, root)))
 
 
+def find_personal_data(spark: SparkSession, root: str) -> DataFrame:
+    """Columns of the loaded records and of newly ingested exports that still hold e-mail addresses or phone numbers."""
+    t = SurveyTables(spark, root)
+    loaded = merge_plan.loaded_tables(spark, _run_ingest(spark, root)[0], INGEST_DATABASE)
+    found = [("records", t.records), *(("exports", rows.withColumn("table_name", F.lit(name))) for name, rows in loaded.items())]
+    finds = [profile.find_personal_data(rows, t.spec.sensitive).select(F.lit(source).alias("source"), "*") for source, rows in found]
+    return reduce(DataFrame.unionByName, finds)
+
+
 def profile_wave_files(spark: SparkSession, root: str) -> DataFrame:
     """Raw header profile of every wave export file."""
     t = SurveyTables(spark, root)
