@@ -16,7 +16,7 @@ from wavefold.llm.mixing import mix_documents
 from wavefold.llm.quality_model import score_quality
 from wavefold.llm.quality_rules import features, learn_rules, passes_rules, text_statistics
 from wavefold.llm.suffix_dedup import remove_repeats
-from wavefold.llm.toxicity import toxicity_scores
+from wavefold.llm.toxicity import learn_toxicity, toxicity_scores
 from wavefold.llm.url_filter import filter_urls
 
 SCHEMA = "doc_id long, text string, lang string, toxic int, id long, body string, seed int"
@@ -97,6 +97,15 @@ def test_removed_benchmark_text_is_gone_and_clean_text_untouched(spark):
     assert left == {1: f"{sentence(9, 60)}, ! {sentence(10, 60)}", 2: sentence(11, 50)}
 
 
+def test_pairs_with_one_last_word_are_all_evidence(spark):
+    """Made-up words, each as common in both classes; only their pairs tell the classes apart."""
+    toxic, ordinary = ["aa xx", "bb yy"], ["bb xx", "aa yy"]
+    train = frame(spark, [(i, t, None, int(t in toxic)) for i, t in enumerate((toxic + ordinary) * 10)])
+    model = learn_toxicity(train, "text", "toxic")
+    assert all(model.evidence(t)[0] > 0.1 for t in toxic)
+    assert all(model.evidence(t)[0] < -0.1 for t in ordinary)
+
+
 def test_urls(spark):
     urls = {
         "http://www.Example.com/en/a?x": ("www.example.com/en/", "allow"),

@@ -27,8 +27,8 @@ from pyspark.sql import functions as F
 
 from wavefold.llm.text import sampled, word_hashes, written
 
-#: Slots of the word table and of the word-pair table.
-SLOTS = 1 << 20
+#: Slots of the word table and of the word-pair table. A prime, so that a pair's slot depends on both of its words.
+SLOTS = (1 << 20) - 3
 
 #: Kneser-Ney discount of every count.
 DISCOUNT = 0.75
