@@ -16,6 +16,7 @@ from wavefold.llm.mixing import mix_documents
 from wavefold.llm.quality_model import score_quality
 from wavefold.llm.quality_rules import features, learn_rules, passes_rules, text_statistics
 from wavefold.llm.suffix_dedup import remove_repeats
+from wavefold.llm.text import word_hashes
 from wavefold.llm.toxicity import learn_toxicity, toxicity_scores
 from wavefold.llm.url_filter import filter_urls
 
@@ -106,6 +107,12 @@ def test_pairs_with_one_last_word_are_all_evidence(spark):
     assert all(model.evidence(t)[0] < -0.1 for t in ordinary)
 
 
+def test_no_telling_word_is_left_out(spark):
+    words = " ".join(f"w{i}" for i in range(5000))
+    train = frame(spark, [(i, words, None, 1) for i in range(5)] + [(9, "other", None, 0)])
+    assert set(word_hashes(words).tolist()) <= set(learn_toxicity(train, "text", "toxic").words.tolist())
+
+
 def test_urls(spark):
     urls = {
         "http://www.Example.com/en/a?x": ("www.example.com/en/", "allow"),

@@ -7,10 +7,9 @@ under either model and does not move the score. A text's score compares its two
 log-likelihoods per word, mapped to 0..1 by a logistic curve. The curve is
 fitted on labelled texts that were kept out of the counts.
 
-Counting is a Spark aggregation that grows with the labelled texts. What tasks
-need for scoring has a fixed size: a table of slots, in which each slot keeps
-the most frequent of the expressions that fall into it. The others back off, as
-unseen ones do.
+Counting is a Spark aggregation that grows with the labelled texts. Scoring tasks
+get the ratio of every expression that is frequent enough to tell the classes
+apart, at 12 bytes each, so what they hold grows with the labelled vocabulary.
 
 Null and empty texts have no evidence and get the score of the average text.
 """
@@ -27,9 +26,6 @@ from pyspark.sql import functions as F
 
 from wavefold.llm.text import sampled, word_hashes, written
 
-#: Slots of the word table and of the word-pair table. A prime, so that a pair's slot depends on both of its words.
-SLOTS = (1 << 20) - 3
-
 #: Kneser-Ney discount of every count.
 DISCOUNT = 0.75
 
@@ -64,15 +60,23 @@ def count_pairs(train: DataFrame, text: str, toxic: str) -> DataFrame:
     return counted.groupBy("pair").agg(F.sum("n_toxic").alias("n_toxic"), F.sum("n_ordinary").alias("n_ordinary"))
 
 
-def _slots(counts: DataFrame, key: str, values: list[str]) -> pd.DataFrame:
-    """For each slot the row with the largest count; ties go to the larger key."""
-    best = F.max_by(F.struct(key, *values), F.struct(F.col("n_toxic") + F.col("n_ordinary"), key))
-    return counts.groupBy(F.pmod(F.col(key), F.lit(SLOTS)).alias("slot")).agg(best.alias("best")).select("slot", "best.*").toArrow().to_pandas()
+def _sorted_counts(counts: DataFrame, key: str, values: list[str]) -> pd.DataFrame:
+    return counts.select(key, *values).toArrow().to_pandas().sort_values(key, ignore_index=True)
+
+
+def looked_up(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """The value of each wanted key, or NaN where ``keys``, which are sorted, lack it."""
+    out = np.full(len(wanted), np.nan)
+    if len(keys):
+        at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+        found = keys[at] == wanted
+        out[found] = values[at[found]]
+    return out
 
 
 @dataclass
 class ToxicModel:
-    """Log-likelihood ratios (toxic over ordinary) by slot, and the expression that holds each slot."""
+    """Log-likelihood ratios (toxic over ordinary) of all telling words and word pairs, sorted by key."""
 
     words: np.ndarray
     word_ratio: np.ndarray
@@ -86,25 +90,17 @@ class ToxicModel:
         topic move all of them alike, and are not what makes a text toxic.
         """
         pairs = pair_keys(text)
-        words = pairs & 0xFFFFFFFF
-        at, slot = words % SLOTS, pairs % SLOTS
-        known = self.words[at] == words
+        word = looked_up(self.words, self.word_ratio, pairs & 0xFFFFFFFF)
+        known = ~np.isnan(word)
         if not known.any():
             return 0.0, 0.0
-        usual = np.median(self.word_ratio[at[known]])
-        paired = known & (self.pairs[slot] == pairs)
-        total = float((np.where(paired, self.pair_ratio[slot], self.word_ratio[at])[known] - usual).sum())
+        pair = looked_up(self.pairs, self.pair_ratio, pairs)
+        total = float((np.where(np.isnan(pair), word, pair)[known] - np.median(word[known])).sum())
         return total / len(pairs), total / len(pairs) ** 0.5
 
 
-def _by_slot(frame: pd.DataFrame, values: pd.Series, empty: float, kind: type) -> np.ndarray:
-    out = np.full(SLOTS, empty, dtype=kind)
-    out[frame["slot"]] = values
-    return out
-
-
 def learn_toxicity(train: DataFrame, text: str, toxic: str) -> ToxicModel:
-    """Count both classes over all of ``train`` and lay the ratios out in slots."""
+    """Count both classes over all of ``train`` and work out the ratio of every telling expression."""
     pairs = written(count_pairs(train, text, toxic), "toxic-pairs")
     classes = ("toxic", "ordinary")
     sums = [F.sum(f"n_{c}").alias(f"n_{c}") for c in classes]
@@ -115,27 +111,21 @@ def learn_toxicity(train: DataFrame, text: str, toxic: str) -> ToxicModel:
     total = {name: value or 0 for name, value in total.items()}
     share = total["n_toxic"] / max(1, total["n_toxic"] + total["n_ordinary"])
     telling = F.greatest(F.col("n_toxic"), (F.col("n_toxic") + F.col("n_ordinary")) * share) >= TELLING
-    word, pair = _slots(ends.filter(telling), "word", names), _slots(pairs.filter(telling), "pair", names[:2])
-    before = _slots(starts, "word", names)
+    # Both words of a telling pair are at least as frequent as the pair, so they are telling too.
+    word, before = (_sorted_counts(counts.filter(telling), "word", names) for counts in (ends, starts))
+    pair = _sorted_counts(pairs.filter(telling), "pair", names[:2])
 
     chance, pair_chance = {}, {}
-    ending, earlier = pair["pair"] & 0xFFFFFFFF, pair["pair"].to_numpy() >> 32 & 0xFFFFFFFF
-    words, firsts = _by_slot(word, word["word"], -1, np.int64), _by_slot(before, before["word"], -1, np.int64)
+    ending = np.searchsorted(word["word"], pair["pair"] & 0xFFFFFFFF)
+    earlier = before.iloc[np.searchsorted(before["word"], pair["pair"].to_numpy() >> 32 & 0xFFFFFFFF)].reset_index(drop=True)
     shared = (word["kinds"] + 1) / (total["kinds"] + total["words"] + 1)
     for c in classes:
         own = (word[f"n_{c}"] - DISCOUNT).clip(lower=0)
         chance[c] = (own + DISCOUNT * max(1, total[f"words_{c}"]) * shared) / max(1, total[f"n_{c}"])
-        lower = _by_slot(word, chance[c], 0, np.float64)[ending % SLOTS]
-        follows = _by_slot(before, before[f"n_{c}"], 0, np.float64)[earlier % SLOTS]
-        spare = _by_slot(before, DISCOUNT * before["kinds"] / (before["n_toxic"] + before["n_ordinary"]), 0, np.float64)[earlier % SLOTS]
-        pair_chance[c] = (pair[f"n_{c}"] - DISCOUNT).clip(lower=0) / np.maximum(follows, 1) + spare * lower
-    known = (words[ending % SLOTS] == ending) & (firsts[earlier % SLOTS] == earlier)
-    return ToxicModel(
-        words,
-        _by_slot(word, np.log(chance["toxic"] / chance["ordinary"]), 0, np.float32),
-        _by_slot(pair, pair["pair"].where(known, -1), -1, np.int64),
-        _by_slot(pair, np.log((pair_chance["toxic"] / pair_chance["ordinary"]).where(known, 1.0)), 0, np.float32),
-    )
+        spare = DISCOUNT * earlier["kinds"] / (earlier["n_toxic"] + earlier["n_ordinary"])
+        pair_chance[c] = (pair[f"n_{c}"] - DISCOUNT).clip(lower=0) / earlier[f"n_{c}"].clip(lower=1) + spare * chance[c].to_numpy()[ending]
+    word_ratio, pair_ratio = (np.log(p["toxic"] / p["ordinary"]).to_numpy(dtype=np.float32) for p in (chance, pair_chance))
+    return ToxicModel(word["word"].to_numpy(), word_ratio, pair["pair"].to_numpy(), pair_ratio)
 
 
 def fit_curve(features: np.ndarray, labels: np.ndarray, steps: int = 50) -> np.ndarray:
