@@ -7,7 +7,7 @@ import re
 
 import pytest
 
-from wavefold.llm import minhash
+from wavefold.llm import decontaminate, minhash
 from wavefold.llm.decontaminate import find_benchmark_text, remove_benchmark_text
 from wavefold.llm.language_id import identify_languages
 from wavefold.llm.license_scan import scan_licenses
@@ -98,6 +98,18 @@ def test_removed_benchmark_text_is_gone_and_clean_text_untouched(spark):
     assert left == {1: f"{sentence(9, 60)}, ! {sentence(10, 60)}", 2: sentence(11, 50)}
 
 
+def test_benchmark_removal_is_the_same_for_items_in_several_packs(spark, monkeypatch):
+    one, two = sentence(1, 30), sentence(2, 30)
+    a, b, rest = one.split(), two.split(), sentence(9, 80)
+    around = [" ".join([*x[:9], *y, *x[9:18]]) for x, y in ((a, b), (b, a))]
+    texts = [f"{one} {two} {sentence(8, 40)}", f"{rest} {around[0]}", f"{rest} {around[1]}", rest, None]
+    docs, items = frame(spark, list(enumerate(texts))), frame(spark, [(1, one), (2, two)])
+    for size in (decontaminate.PACK_BYTES, 60):
+        monkeypatch.setattr(decontaminate, "PACK_BYTES", size)
+        left = {r["doc_id"]: r["text"] and r["text"].strip() for r in remove_benchmark_text(docs, items, item_id="doc_id").collect()}
+        assert left == {1: rest, 2: rest, 3: rest, 4: None}
+
+
 def test_pairs_with_one_last_word_are_all_evidence(spark):
     """Made-up words, each as common in both classes; only their pairs tell the classes apart."""
     toxic, ordinary = ["aa xx", "bb yy"], ["bb xx", "aa yy"]

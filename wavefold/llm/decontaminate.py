@@ -15,12 +15,13 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterable, Iterator
+from functools import reduce
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wavefold.llm.text import WORD, folded_words
+from wavefold.llm.text import WORD, folded_words, merged
 
 #: Bytes of item text that one automaton holds at most, on average over packs.
 PACK_BYTES = 1_000_000
@@ -128,11 +129,15 @@ class ItemAutomaton:
         return spans, found
 
 
+def _pack_count(items: DataFrame, text: str) -> int:
+    size = items.agg(F.sum(F.octet_length(F.col(text)))).first()[0] or 0
+    return -(-size // PACK_BYTES) or 1
+
+
 def _packs(items: DataFrame, item_id: str, text: str, window: int) -> Iterator[ItemAutomaton]:
     """One automaton per pack of items, so that no task has to hold all of a large test collection."""
     rows = items.select(F.col(item_id).cast("string").alias("item"), F.col(text).alias("body")).filter("item is not null")
-    size = rows.agg(F.sum(F.octet_length("body"))).first()[0] or 0
-    packs = -(-size // PACK_BYTES) or 1
+    packs = _pack_count(items, text)
     for pack in range(packs):
         yield ItemAutomaton(rows.filter(F.pmod(F.xxhash64("item", "body"), F.lit(packs)) == pack).toLocalIterator(), window)
 
@@ -164,24 +169,27 @@ def _covered(spans: Column) -> Column:
     )
 
 
-def find_benchmark_text(docs: DataFrame, items: DataFrame, doc_id: str = "doc_id", text: str = "text", item_id: str = "item_id", item_text: str = "text", window: int = 10) -> DataFrame:
-    """Per document: its id, n_words, spans of hit words, n_hit words and the sorted ids of the items found.
+def _searched(docs: DataFrame, items: DataFrame, item_id: str, item_text: str, window: int) -> DataFrame:
+    """``docs`` with the n_words of their ``body``, and the spans and items that all packs find in it.
 
     Documents are only mapped, never shuffled. When the items need several
     automata, documents pass through them one after the other and the found
     spans are written in between.
     """
-    found = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("body"))
-    done: tuple[Column, Column] | None = None
+    columns, found = docs.columns, docs
     for automaton in _packs(items, item_id, item_text, window):
-        if done:
-            found = found.checkpoint()
-        found = found.withColumn("hit", _matcher(automaton)("body"))
         spans, names = F.col("hit.spans"), F.col("hit.items")
-        if done:
+        if found is not docs:
+            found = found.checkpoint()
             spans, names = F.concat("spans", spans), F.array_union("items", names)
-        found = found.select("doc_id", "body", F.col("hit.n_words").alias("n_words"), spans.alias("spans"), names.alias("items"))
-        done = spans, names
+        found = found.withColumn("hit", _matcher(automaton)("body"))
+        found = found.select(*columns, F.col("hit.n_words").alias("n_words"), spans.alias("spans"), names.alias("items"))
+    return found
+
+
+def find_benchmark_text(docs: DataFrame, items: DataFrame, doc_id: str = "doc_id", text: str = "text", item_id: str = "item_id", item_text: str = "text", window: int = 10) -> DataFrame:
+    """Per document: its id, n_words, spans of hit words, n_hit words and the sorted ids of the items found."""
+    found = _searched(docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("body")), items, item_id, item_text, window)
     return found.select(F.col("doc_id").alias(doc_id), "n_words", "spans", _covered(F.col("spans")).alias("n_hit"), F.array_sort("items").alias("items"))
 
 
@@ -211,6 +219,28 @@ def _scrubber(automaton: ItemAutomaton, max_coverage: float):
     return scrub
 
 
+def _remove_by_packs(docs: DataFrame, items: DataFrame, text: str, item_id: str, item_text: str, window: int, max_coverage: float) -> DataFrame:
+    """``remove_benchmark_text`` for items in several packs: each cut takes the spans of all packs at once.
+
+    Only documents that were cut are searched again.
+    """
+
+    @F.pandas_udf("string")
+    def without(texts: pd.Series, spans: pd.Series) -> pd.Series:
+        return pd.Series([_cut(text, merged([tuple(span) for span in found])) for text, found in zip(texts, spans, strict=True)], dtype=object)
+
+    rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"), F.col(text).alias("body"))
+    clean: list[DataFrame] = []
+    while not clean or not rows.isEmpty():
+        found = _searched(rows, items, item_id, item_text, window).checkpoint()
+        hit = found.filter(F.size("spans") > 0)
+        if not clean:
+            hit = hit.filter(_covered(F.col("spans")) <= max_coverage * F.col("n_words"))
+        clean.append(found.filter(F.size("spans") == 0).select("row", "body"))
+        rows = hit.select("row", without("body", "spans").alias("body"))
+    return reduce(DataFrame.unionAll, clean).select(*((F.col("body") if c == text else F.col("row").getField(c)).alias(c) for c in docs.columns))
+
+
 def remove_benchmark_text(docs: DataFrame, items: DataFrame, text: str = "text", item_id: str = "item_id", item_text: str = "text", window: int = 10, max_coverage: float = 0.5) -> DataFrame:
     """Cut the hit spans out of the texts and drop documents that are mostly test items.
 
@@ -219,8 +249,9 @@ def remove_benchmark_text(docs: DataFrame, items: DataFrame, text: str = "text",
     repeats until no window is left, since words that meet after a cut can form
     a new one. Clean documents come back unchanged, null texts too.
     """
+    if _pack_count(items, item_text) > 1:
+        return _remove_by_packs(docs, items, text, item_id, item_text, window, max_coverage)
     mark, columns = "__kept_text", docs.columns
-    for automaton in _packs(items, item_id, item_text, window):
-        docs = docs.withColumn(mark, _scrubber(automaton, max_coverage)(F.col(text))).filter(F.col(f"{mark}.whole"))
-        docs = docs.select(*(F.col(f"{mark}.body").alias(c) if c == text else F.col(f"`{c}`") for c in columns))
-    return docs
+    (automaton,) = _packs(items, item_id, item_text, window)
+    docs = docs.withColumn(mark, _scrubber(automaton, max_coverage)(F.col(text))).filter(F.col(f"{mark}.whole"))
+    return docs.select(*(F.col(f"{mark}.body").alias(c) if c == text else F.col(f"`{c}`") for c in columns))
