@@ -133,6 +133,8 @@ def test_urls(spark):
         "http://example.com": (None, "allow"),
         "http://x.net/es/1": ("net/es/", "block"),
         "http://casino-1.org/": (None, "block"),
+        "https://web.archive.org/web/2020/http://www.example.com/en/1": (None, "allow"),
+        "https://archive.org/http://x.casino.com/": (None, "block"),
         "nothing": (None, "allow"),
     }
     rows = filter_urls(frame(spark, list(enumerate(urls))), "doc_id", "text").orderBy("doc_id").collect()

@@ -18,6 +18,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+#: In a glob, any run of characters without a slash, so that it ends with the host; ``*`` is any run at all.
+IN_HOST = "\0"
+
+
 @dataclass(frozen=True)
 class SiteRule:
     """A verdict for a host with its subdomains, below a path."""
@@ -32,7 +36,7 @@ class SiteRule:
 
     @property
     def globs(self) -> tuple[str, str]:
-        return f"{self.name}*", f"*.{self.name}*"
+        return f"{self.name}*", f"{IN_HOST}.{self.name}*"
 
 
 #: Verdicts by site; of several that fit, the longest wins.
@@ -49,24 +53,28 @@ BLOCKED_GLOBS = ("*spam*", "*adult*", "*porn*", "*casino*", "*xxx*", "*phishing*
 
 
 class GlobAutomaton:
-    """Shift-And over several globs, in which ``*`` stands for any run of characters."""
+    """Shift-And over several globs, in which ``*`` and ``IN_HOST`` stand for runs of characters."""
 
     def __init__(self, globs: list[str]):
         enters: list[tuple[int, int]] = []  # (character, bit)
-        starts, loops, self.finals = [], [], []
+        starts, loops, host_loops, self.finals = [], [], [], []
         bit = 0
         for glob in globs:
             starts.append(bit)
             for char in glob.encode():
                 if char == ord("*"):
                     loops.append(bit)
+                elif char == ord(IN_HOST):
+                    host_loops.append(bit)
                 else:
                     bit += 1
                     enters.append((char, bit))
             self.finals.append(bit)
             bit += 1
         self.width = -(-bit // 64)
-        self.start, self.loop = self._mask(starts), self._mask(loops)
+        self.start = self._mask(starts)
+        self.loop = np.repeat(self._mask(loops + host_loops)[None, :], 256, axis=0)
+        self.loop[ord("/")] = self._mask(loops)
         self.enter = np.zeros((256, self.width), dtype=np.uint64)
         for char, at in enters:
             self.enter[char, at // 64] |= np.uint64(1 << at % 64)
@@ -89,7 +97,8 @@ class GlobAutomaton:
             now = state[:count]
             moved = now << np.uint64(1)
             moved[:, 1:] |= now[:, :-1] >> np.uint64(63)
-            state[:count] = (moved & self.enter[chars[begins[:count] + step]]) | (now & self.loop)
+            read = chars[begins[:count] + step]
+            state[:count] = (moved & self.enter[read]) | (now & self.loop[read])
         finals = np.array(self.finals)
         fits = (state[:, finals // 64] >> (finals % 64).astype(np.uint64)) & np.uint64(1)
         out = np.empty(fits.shape, dtype=bool)
