@@ -149,6 +149,13 @@ def test_misspelt_notice_is_found_with_its_span(spark):
     assert (three["labels"], three["score"]) == ("", 0.0)
 
 
+def test_misspelt_short_phrases_are_found(spark):
+    """Made-up texts with a wrong letter in the name of the license."""
+    texts = {"Released under the MIT Licence": "mit", "see Apache Licence 2": "apache", "GNU Generel Public Licence": "gpl", "cc bi": "", "a driving licence": ""}
+    rows = scan_licenses(frame(spark, list(enumerate(texts)))).orderBy("doc_id").collect()
+    assert [(r["labels"], r["n_base"], r["score"] > 0.9) for r in rows] == [(label, 0, label != "") for label in texts.values()]
+
+
 def test_text_statistics_match_a_plain_count(spark):
     docs = [(1, "a b c d e a b c d e f"), (2, "x y\nx y\n\n \nx  y"), (3, "# a| b"), (4, "a a a a a a a")]
     for row in text_statistics(frame(spark, docs)).collect():

@@ -1,7 +1,7 @@
 """Scan texts for short license notices, also misspelt ones.
 
-Exact phrases are found word by word. For notices that were retyped with a few
-errors, each notice is cut into one piece more than the errors allowed: however
+Exact phrases are found word by word. For phrases and longer notices that were
+retyped with a few errors, each of them is cut into one piece more than the errors allowed: however
 the errors fall, one piece must survive unchanged (the pigeonhole principle).
 Texts are searched for the pieces as plain bytes, and only around a find does
 the ``regex`` library match the notice with bounded errors.
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from wavefold.llm.text import folded_words, merged
 
-#: Phrases that name a license wherever their words stand together, and its label.
+#: Phrases that name a license wherever their words stand together, and its label. Also searched with errors.
 PHRASES = {
     "gnu general public license": "gpl",
     "apache license": "apache",
@@ -84,12 +84,13 @@ def scan_licenses(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", p
     """Per document: exact phrase places, labels, the fuzzy spans and a score.
 
     ``n_base``, ``first_word``, ``last_word`` and ``base_labels`` describe exact
-    phrases; ``labels`` adds those of fuzzy notices. ``spans`` lists the fuzzy
-    matches as (label, first word, word after the last, errors). ``score`` is 1
+    phrases; ``labels`` adds those of notices and phrases with errors. ``spans``
+    lists the matches with at most the allowed errors as (label, first word, word after the last, errors). ``score`` is 1
     for an exact phrase, else the best share of a notice that is free of errors.
     """
-    exact = [(phrase.encode(), label) for phrase, label in (PHRASES if phrases is None else phrases).items()]
-    fuzzy = [Notice(notice, label) for notice, label in (NOTICES if notices is None else notices).items()]
+    phrases, notices = PHRASES if phrases is None else phrases, NOTICES if notices is None else notices
+    exact = [(phrase.encode(), label) for phrase, label in phrases.items()]
+    fuzzy = [Notice(notice, label) for notice, label in (*notices.items(), *phrases.items())]
 
     @F.pandas_udf(
         "n_words long, n_base long, first_word long, last_word long, base_labels string, labels string,"
