@@ -110,6 +110,14 @@ def test_benchmark_removal_is_the_same_for_items_in_several_packs(spark, monkeyp
         assert left == {1: rest, 2: rest, 3: rest, 4: None}
 
 
+def test_items_without_an_id_are_searched(spark):
+    item = sentence(1, 30)
+    docs, items = frame(spark, [(1, f"{sentence(9, 60)} {item}")]), frame(spark, [(None, item), (None, sentence(2, 30))])
+    found = find_benchmark_text(docs, items, item_id="doc_id").first()
+    assert (found["n_hit"], found["items"]) == (30, [])
+    assert remove_benchmark_text(docs, items, item_id="doc_id").first()["text"].strip() == sentence(9, 60)
+
+
 def test_pairs_with_one_last_word_are_all_evidence(spark):
     """Made-up words, each as common in both classes; only their pairs tell the classes apart."""
     toxic, ordinary = ["aa xx", "bb yy"], ["bb xx", "aa yy"]

@@ -8,7 +8,8 @@ items. A run of ``window`` words marks the words it covers; an item shorter than
 ``window`` marks a text only where the whole item occurs.
 
 Null or wordless texts have no words and no hits. Items without words match
-nothing. Repeated documents are judged alike; repeated item ids count once.
+nothing. Repeated documents are judged alike; repeated item ids count once. Items
+without an id are searched too, but can't be named among the items found.
 """
 
 from __future__ import annotations
@@ -30,7 +31,7 @@ PACK_BYTES = 1_000_000
 class ItemAutomaton:
     """Suffix automaton over the words of several items, with the items of each state."""
 
-    def __init__(self, items: Iterable[tuple[str, str | None]], window: int):
+    def __init__(self, items: Iterable[tuple[str | None, str | None]], window: int):
         self.window = window
         self.vocabulary: dict[bytes, int] = {}
         self.next: list[dict[int, int]] = [{}]
@@ -78,7 +79,7 @@ class ItemAutomaton:
 
     def _label(self, texts: list[tuple[str, list[int]]]) -> None:
         """Note which items contain each long run, and where a short item ends as a whole."""
-        self.items: list[set[str]] = [set() for _ in self.next]
+        self.items: list[set[str | None]] = [set() for _ in self.next]
         whole: dict[int, dict[int, set[str]]] = {}
         for item_id, words in texts:
             state = 0
@@ -136,7 +137,7 @@ def _pack_count(items: DataFrame, text: str) -> int:
 
 def _packs(items: DataFrame, item_id: str, text: str, window: int) -> Iterator[ItemAutomaton]:
     """One automaton per pack of items, so that no task has to hold all of a large test collection."""
-    rows = items.select(F.col(item_id).cast("string").alias("item"), F.col(text).alias("body")).filter("item is not null")
+    rows = items.select(F.col(item_id).cast("string").alias("item"), F.col(text).alias("body"))
     packs = _pack_count(items, text)
     for pack in range(packs):
         yield ItemAutomaton(rows.filter(F.pmod(F.xxhash64("item", "body"), F.lit(packs)) == pack).toLocalIterator(), window)
@@ -149,7 +150,7 @@ def _matcher(automaton: ItemAutomaton):
         for text in texts:
             words = folded_words(text)
             spans, found = automaton.spans(words)
-            rows.append((len(words), spans, list(found)))
+            rows.append((len(words), spans, list(found - {None})))
         return pd.DataFrame(rows, columns=["n_words", "spans", "items"])
 
     return match
