@@ -6,12 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wavefold.llm.decontaminate import find_benchmark_text
+from wavefold.llm.exact_dedup import exact_duplicates
 from wavefold.llm.language_id import identify_languages
 from wavefold.llm.license_scan import scan_licenses
 from wavefold.llm.minhash import near_duplicates
 from wavefold.llm.mixing import mix_documents
 from wavefold.llm.quality_model import score_quality
 from wavefold.llm.quality_rules import features, learn_rules, passes_rules, text_statistics
+from wavefold.llm.source_divergence import source_divergence
 from wavefold.llm.suffix_dedup import remove_repeats
 from wavefold.llm.text import id_remainder, written
 from wavefold.llm.toxicity import toxicity_scores
@@ -118,3 +120,14 @@ def repeat_report(spark: SparkSession, root: str) -> DataFrame:
         F.coalesce(F.size("removed_spans") / 2, F.lit(0)).cast("long").alias("n_spans"),
         F.sha2(kept, 256).alias("kept_sha256"),
     )
+
+
+def exact_duplicate_report(spark: SparkSession, root: str) -> DataFrame:
+    """The group of equal texts that each document belongs to, and the document of it that stays."""
+    grouped = exact_duplicates(_table(spark, root, "documents"))
+    return grouped.select(F.col("id").alias("doc_id"), "keep_id", "group_size", F.col("id").eqNullSafe(F.col("keep_id")).alias("kept"), F.col("digest").alias("text_sha256"))
+
+
+def source_divergence_report(spark: SparkSession, root: str) -> DataFrame:
+    """How far the sources of each language differ, and the terms that set each one apart."""
+    return source_divergence(_table(spark, root, "documents"))
