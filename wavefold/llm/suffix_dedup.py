@@ -40,7 +40,7 @@ LENGTH = 100
 SEED = 32
 
 #: Text is searched for seeds in pieces of so many bytes, and sorted in blocks of so many.
-PIECE, BLOCK = 1 << 19, 1 << 22
+PIECE, BLOCK = 1 << 19, 1 << 20
 
 #: With more different regions, a seed is too frequent for one block: its strings are compared by checksum.
 SEED_REGIONS = 20_000
