@@ -162,7 +162,7 @@ def record_outcomes(records: DataFrame, headers: DataFrame, max_field: int = DEF
     padded or cut to the header width) and cleaned (the same, cleaned). Rejected
     records have is_jagged false, cells_changed 0 and NULL field arrays.
     """
-    extra = [c for c in ("wave", "filename") if c in records.columns]
+    extra = [c for c in ("wave", "filename", "last_line_no") if c in records.columns]
     data = records.where(~F.col("is_header")).join(bounded_broadcast(headers), "file_path")
     n = F.size("fields")
     longest = longest_field(F.col("fields"))

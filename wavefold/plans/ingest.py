@@ -25,13 +25,14 @@ from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wavefold.operators import ingest as ops
 from wavefold.session import bounded_broadcast
 from wavefold.sources import exports, sinks
+from wavefold.sources.multiline import parse_spanning_records
 
 RESULT_SCHEMA = T.StructType(
     [
@@ -131,7 +132,7 @@ def _record_done(run: IngestRun, file_row, result: dict, attempt: str) -> None:
     row["attempt"] = attempt
     row["length"] = file_row["length"]
     row["modified_at"] = file_row["modified_at"]
-    schema = T.StructType(RESULT_SCHEMA.fields + [T.StructField("length", T.LongType()), T.StructField("modified_at", T.TimestampType()), T.StructField("attempt", T.StringType())])
+    schema = T.StructType(RESULT_SCHEMA.fields + [T.StructField("length", T.LongType()), T.StructField("modified_at", T.TimestampType()), T.StructField("attempt", T.StringType()), T.StructField("rows_loaded", T.LongType())])
     run.spark.createDataFrame([row], schema).coalesce(1).write.mode("append").parquet(run.ledger_path)
 
 
@@ -144,17 +145,19 @@ def ingest_wave_exports(
     database: str,
     max_field: int = ops.DEFAULT_MAX_FIELD,
     stop_after: int | None = None,
+    spanning: bool = False,
 ) -> DataFrame:
     """Run the whole ingest; returns one result row per wave file.
 
     Re-running over the same ``root`` skips files the ledger lists with the
     same length and modified time. ``stop_after`` interrupts the run after that
-    many newly loaded files (to exercise restarts).
+    many newly loaded files (to exercise restarts). With ``spanning``, a quoted
+    answer may hold line breaks; otherwise every line is a record.
     """
     run = IngestRun(spark, root.rstrip("/"), database, tuple(sensitive), max_field)
     started = datetime.datetime.now(datetime.timezone.utc)
     manifest_rows = wave_manifest_rows(files)
-    records = parse(files, lines)
+    records = parse_spanning_records(files, lines, max_field) if spanning else parse(files, lines)
     headers = headers_of(records, run.sensitive)
     outcomes = ops.record_outcomes(records, headers, max_field)
 
@@ -169,7 +172,7 @@ def ingest_wave_exports(
         kept_only = outcomes.where(F.col("file_path").isin(todo_paths)).withColumn(
             "values", F.when(F.col("reject_reason").isNull(), ops.kept_values(outcomes))
         )
-        kept_only.withColumn("attempt", F.lit(attempt)).select(*OUTCOME_COLUMNS).write.partitionBy("attempt", "wave").parquet(run.outcomes_path, mode="append")
+        kept_only.withColumn("attempt", F.lit(attempt)).select(*OUTCOME_COLUMNS, *(["last_line_no"] if spanning else [])).write.partitionBy("attempt", "wave").parquet(run.outcomes_path, mode="append")
         written = spark.read.parquet(run.outcomes_path).where(F.col("attempt") == attempt)
         summaries = {r["file_path"]: r for r in file_summaries(written).collect()}
         head_rows = {r["file_path"]: r for r in headers.select("file_path", "removed", "kept_columns").collect()}
@@ -249,14 +252,17 @@ def _load_wave(run: IngestRun, table_name: str, members: list, attempts: dict[st
         return empty
     try:
         outcomes = run.spark.read.parquet(run.outcomes_path).where(F.col("reject_reason").isNull())
-        parts = []
+        parts, written = [], []
         for columns, paths in by_header.items():
             wanted = run.spark.createDataFrame([(p, attempts[p]) for p in paths], "file_path string, attempt string")
             rows = outcomes.where(F.col("wave") == members[0]["wave"]).join(wanted, ["file_path", "attempt"], "left_semi")
+            written.append((paths, Observation()))
+            rows = rows.observe(written[-1][1], *(F.count_if(F.col("file_path") == p).alias(f"file_{i}") for i, p in enumerate(paths)))
             parts.append(rows.select(*(F.element_at("values", i + 1).alias(c) for i, c in enumerate(unique_columns(list(columns))))))
         table = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
         path = sinks.replace_table(run.spark, table, f"{run.root}/tables", run.database, table_name)
         size = sinks.written_size_mb(run.spark, path)
+        loaded = {p: counts.get[f"file_{i}"] for paths, counts in written for i, p in enumerate(paths)}
     except Exception as exc:
         return empty | {p: {**b, **failed, "status": "error", "error": str(exc)} for p, b in base.items() if p not in empty}
     loads = {}
@@ -271,6 +277,7 @@ def _load_wave(run: IngestRun, table_name: str, members: list, attempts: dict[st
                 "text_columns_removed": list(heads[file_path]["removed"]),
                 "output_size_mb": size,
                 "error": None,
+                "rows_loaded": loaded[file_path],
             }
     return empty | loads
 

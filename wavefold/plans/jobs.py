@@ -308,7 +308,7 @@ def profile_wave_files(spark: SparkSession, root: str) -> DataFrame:
     """Raw header profile of every wave export file."""
     t = SurveyTables(spark, root)
     lines = exports.wave_file_lines(t.export_files, t.export_lines).where(F.col("line_no") == 1)
-    raw = lines.select("file_path", F.lit(True).alias("is_header"), csv_fields(F.col("line")).alias("fields"))
+    raw = lines.select("file_path", F.lit(True).alias("is_header"), csv_fields(F.col("line"), F.lit(True)).alias("fields"))
     return ingest_ops.profile_wave_files(raw, t.spec.sensitive_raw)
 
 
@@ -361,6 +361,15 @@ def ingest_wave_exports(spark: SparkSession, root: str) -> DataFrame:
     return _run_ingest(spark, root)[0]
 
 
+def ingest_multiline_exports(spark: SparkSession, root: str) -> DataFrame:
+    """Load exports whose quoted answers span lines; one row per loaded record, without sensitive columns."""
+    t = SurveyTables(spark, root)
+    folder = new_run_dir(spark, "ingest-multiline")
+    ingest_plan.ingest_wave_exports(spark, t.export_files, t.export_lines, t.spec.sensitive, folder, "wavefold_multiline_waves", spanning=True)
+    kept = spark.read.parquet(f"{folder}/_outcomes").where(F.col("reject_reason").isNull())
+    return kept.select("file_path", F.col("wave").cast("long").alias("wave"), "line_no", "last_line_no", "is_jagged", F.col("values").alias("cells"))
+
+
 def write_ingest_summary(spark: SparkSession, root: str) -> DataFrame:
     """Run the ingest and read back the run summary it wrote next to its outputs."""
     _, folder = _run_ingest(spark, root)
@@ -384,11 +393,7 @@ def reconcile_row_counts(spark: SparkSession, root: str) -> DataFrame:
     counts = audit.groupBy("file_path", "wave").agg(
         F.count(F.lit(1)).cast("long").alias("read"), F.count_if(F.col("reject_reason").isNull()).cast("long").alias("repaired")
     )
-    loaded_rows = []
-    for r in results.where("status = 'success'").collect():
-        table = ingest_plan.wave_table_name(r["filename"])
-        loaded_rows.append((r["file_path"], spark.table(f"`{INGEST_DATABASE}`.`{table}`").count()))
-    loaded = spark.createDataFrame(loaded_rows, "file_path string, loaded long")
+    loaded = ingest_plan.finished_files(spark, folder).select("file_path", F.col("rows_loaded").alias("loaded"))
     # Files with a header but no data lines still get their four rows.
     with_header = _records(SurveyTables(spark, root)).where("is_header").select("file_path")
     manifest = exports.wave_manifest(SurveyTables(spark, root).export_files).select("file_path", "wave")
