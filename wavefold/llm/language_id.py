@@ -11,12 +11,14 @@ learn from, every text does.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wavefold.llm.text import folded_words, sampled, written
+from wavefold.llm.text import folded_words, sampled_by_class, written
 
 #: Longest character run used for unseen words.
 MAX_GRAM = 5
@@ -24,6 +26,9 @@ MAX_GRAM = 5
 #: Labelled documents to learn from, at most (about): the model must fit into every task.
 MAX_TRAIN_DOCS = 20_000
 
+#: Characters of a word that are cut into runs at a time.
+PIECE = 50
+
 #: Unseen words remembered by a task before it forgets them again.
 REMEMBERED = 500_000
 
@@ -65,7 +70,7 @@ class WordScores(dict):
     def of(self, text: str) -> np.ndarray:
         """The sum over the words of the text."""
         total = np.zeros(self.table.shape[1])
-        words = folded_words(text)
+        words = folded_words(text.lower())
         for start in range(0, len(words), REMEMBERED // 2):
             if len(self) > self.seen + REMEMBERED // 2:
                 for word in list(self)[self.seen :]:
@@ -79,12 +84,16 @@ def learn_languages(train: DataFrame, doc_id: str, text: str, lang: str, max_doc
     """Count words, and character runs of the words, by language in about ``max_docs`` labelled documents."""
     rows = train.select(F.col(doc_id).alias("id"), F.col(text).alias("body"), F.col(lang).alias("lang")).filter("body is not null and lang is not null")
     word = F.explode(F.split(F.lower("body"), r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"))
-    words = sampled(rows, F.col("id"), max_docs).select("lang", word.alias("key")).filter("key <> ''").groupBy("lang", "key").agg(F.count("*").alias("n"))
+    words = sampled_by_class(rows, F.col("id"), "lang", max_docs).select("lang", word.alias("key")).filter("key <> ''").groupBy("lang", "key").agg(F.count("*").alias("n"))
     words = written(words, "language-words")
     counts = words.toArrow().to_pandas()
+    # Long words are cut into overlapping pieces, so that every run starts within one piece only.
     padded = F.concat(F.lit(" "), "key", F.lit(" "))
-    runs = F.flatten(F.transform(F.sequence(F.lit(1), F.lit(MAX_GRAM)), lambda size: F.transform(F.sequence(F.lit(1), F.greatest(F.lit(1), F.length(padded) - size + 1)), lambda at: F.substring(padded, at, size))))
-    grams = words.filter("length(key) <= 60").select("lang", "n", F.explode(runs).alias("key")).groupBy("lang", "key").agg(F.sum("n").alias("n")).filter("n > 1")
+    pieces = F.regexp_extract_all(padded, F.lit(rf"(?s)(?=(.{{1,{PIECE + MAX_GRAM - 1}}})).{{1,{PIECE}}}"), F.lit(1))
+    pieces = words.select("lang", "n", F.explode(pieces).alias("piece"))
+    starts = F.sequence(F.lit(1), F.least(F.lit(PIECE), F.length("piece")))
+    runs = F.flatten(F.transform(starts, lambda at: F.transform(F.sequence(F.lit(1), F.least(F.lit(MAX_GRAM), F.length("piece") - at + 1)), lambda size: F.substring("piece", at, size))))
+    grams = pieces.select("lang", "n", F.explode(runs).alias("key")).groupBy("lang", "key").agg(F.sum("n").alias("n")).filter("n > 1")
     languages = sorted(counts["lang"].unique())
     return languages, LogFrequencies(counts[counts["n"] > 1], languages), LogFrequencies(grams.toArrow().to_pandas(), languages)
 
@@ -94,8 +103,12 @@ def identify_languages(docs: DataFrame, train: DataFrame, doc_id: str = "doc_id"
     languages, words, grams = learn_languages(train, doc_id, text, lang, max_docs)
 
     @F.pandas_udf("lang_pred string, score double")
-    def identify(texts: pd.Series) -> pd.DataFrame:
+    def identify(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         scores = WordScores(words, grams)
+        for texts in batches:
+            yield named(texts, scores)
+
+    def named(texts: pd.Series, scores: WordScores) -> pd.DataFrame:
         rows = []
         for value in texts:
             if not languages or value is None or not any(map(str.isalpha, value)):

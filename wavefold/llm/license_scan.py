@@ -49,6 +49,9 @@ class Notice:
 
     def __init__(self, text: str, label: str):
         self.label, self.size = label, len(text)
+        words = text.encode().split()
+        # An error in a short name makes it another word, as in "bit license".
+        self.names = {w for w in words if len(w) <= 3} if len(words) == 2 else set()
         self.errors = len(text) // CHARS_PER_ERROR
         cuts = [len(text) * i // (self.errors + 1) for i in range(self.errors + 2)]
         self.seeds = [(start, text[start:end].encode()) for start, end in pairwise(cuts)]
@@ -66,7 +69,8 @@ class Notice:
         found, done = [], 0
         for start, end in merged(reach):
             for match in self.pattern.finditer(body, max(start, done), min(end, len(body))):
-                found.append((*match.span(), sum(match.fuzzy_counts)))
+                if self.names <= set(match.group().split()):
+                    found.append((*match.span(), sum(match.fuzzy_counts)))
                 done = match.end()
         return found
 

@@ -69,3 +69,11 @@ def sampled(df: DataFrame, key: Column, max_rows: int) -> DataFrame:
         return df
     steps = 1_000_000
     return df.filter(F.pmod(F.xxhash64(key, F.lit("sample")), F.lit(steps)) < int(steps * max_rows / total))
+
+
+def sampled_by_class(df: DataFrame, key: Column, label: str, max_rows: int) -> DataFrame:
+    """About ``max_rows`` rows of ``df`` at most, an equal share for each value of ``label``; small classes stay whole."""
+    sizes = df.groupBy(label).count()
+    share = max_rows / max(1, sizes.count())
+    chance = F.pmod(F.xxhash64(key, F.lit("sample")), F.lit(1_000_000)) / 1_000_000
+    return df.join(F.broadcast(sizes), label).filter(chance * F.col("count") < share).select(df.columns)
