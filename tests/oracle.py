@@ -19,6 +19,8 @@ TABLES = (
     "poll_code_labels",
     "poll_export_files",
     "poll_export_lines",
+    "poll_model_files",
+    "poll_model_tables",
 )
 
 

@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from wavefold.session import bounded_broadcast
+
 OPTION = ["src_question_id", "src_question_response_column_name", "selection_value"]
 ROW_ID = "staged_row_id"
 
@@ -151,3 +153,38 @@ def respondent_question_answers(decoded: DataFrame) -> DataFrame:
         "selections",
         F.size("selections").cast("long").alias("n_selections"),
     )
+
+
+REPORTING_COLUMNS = (
+    "wave_name",
+    "provider",
+    "start_date",
+    "end_date",
+    "survey_response_id",
+    "weight",
+    "imd_quartile_country",
+    "gender",
+    "age_group",
+    "qualification",
+    "ethnicity",
+    "government_office_region",
+    "is_english_main_language",
+    "src_question_id",
+    "question_group_text",
+    "question_text",
+    "question_type",
+    "src_column_name",
+    "selection_text",
+)
+
+
+def reporting_rows(decoded: DataFrame, waves: DataFrame, questions: DataFrame) -> DataFrame:
+    """One flat row per chosen option, with its wave, its question and the respondent's weight and labels.
+
+    ``decoded`` carries the respondent's columns from its own staged row, so rows that
+    share a respondent key keep their own answers. Details of an unregistered wave are NULL.
+    """
+    register = waves.select("wave_name", "provider", "start_date", "end_date").dropDuplicates(["wave_name"])
+    texts = questions.select("src_question_id", "question_group_text", "question_text").dropDuplicates(["src_question_id"])
+    described = decoded.join(bounded_broadcast(register), "wave_name", "left").join(bounded_broadcast(texts), "src_question_id")
+    return _option_out(described).select(*REPORTING_COLUMNS)

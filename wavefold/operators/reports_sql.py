@@ -175,3 +175,11 @@ SELECT CAST(regexp_extract(name, '^src_[^/]+_wave_([0-9]+)\\.csv$', 1) AS BIGINT
        round(length / 1048576.0, 1) AS size_mb
 FROM (SELECT *, regexp_extract(file_path, '([^/]*)$', 1) AS name FROM poll_export_files)
 WHERE regexp_matches(name, '^src_[^/]+_wave_([0-9]+)\\.csv$')"""
+
+REPORTING_TABLE_SQL = BASE + """
+SELECT g.wave_name, r.provider, r.start_date, r.end_date, g.survey_response_id, g.weight, g.imd_quartile_country, g.gender,
+       g.age_group, g.qualification, g.ethnicity, g.government_office_region, g.is_english_main_language, q.src_question_id,
+       q.question_group_text, q.question_text, q.question_type, d.src_question_response_column_name AS src_column_name, d.selection_text
+FROM decoded d JOIN demographics g USING (staged_row_id)
+JOIN poll_questions q ON d.src_question_id = q.src_question_id
+LEFT JOIN register r ON g.wave_name = r.wave_name"""

@@ -14,18 +14,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wavefold.functions.csvline import csv_fields
-from wavefold.operators import answers, checks, harmonize, ingest_reports, model, profile, reports
+from wavefold.operators import answers, checks, harmonize, ingest_reports, model, profile, reports, versions
 from wavefold.operators import ingest as ingest_ops
 from wavefold.plans import ingest as ingest_plan
 from wavefold.plans import merge as merge_plan
 from wavefold.plans import model as model_plan
-from wavefold.plans import quality
+from wavefold.plans import quality, respondents, review
 from wavefold.plans.build import SurveyBuild
 from wavefold.plans.quality import check_not_null_report, check_unique_report, codebook_tables
 from wavefold.session import new_run_dir
-from wavefold.sources import exports
+from wavefold.sources import exports, sinks
 from wavefold.sources.csvfiles import read_csv_files, write_csv_files
-from wavefold.sources.tables import SurveyTables
+from wavefold.sources.tables import MODEL_FILES, MODEL_TABLES, SurveyTables
 from wavefold.streaming.answers import stream_answers
 from wavefold.streaming.exports import stream_exports
 
@@ -229,6 +229,20 @@ def demographic_crosstab(spark: SparkSession, root: str) -> DataFrame:
     return reports.demographic_crosstab(answers.decode_cells(cells, b.codebook))
 
 
+def build_reporting_table(spark: SparkSession, root: str) -> DataFrame:
+    """Publish the flat table that dashboards read: every chosen option with its wave, question and respondent.
+
+    Rows are sorted by wave and question within each file, so a dashboard that asks for
+    a few of them skips most of the data.
+    """
+    b = _build(spark, root)
+    labelled = model.with_demographic_labels(b.staged, b.tables.waves, b.tables.code_labels)
+    ids = ("survey_response_id", "wave_name", "weight", "imd_quartile_country", *model.LABEL_COLUMNS)
+    decoded = answers.decode_cells(answers.unpivot_cells(labelled, b.spec.answer_columns, ids), b.codebook)
+    rows = reports.reporting_rows(decoded, b.tables.waves, b.tables.questions).sortWithinPartitions("wave_name", "src_question_id")
+    return spark.read.parquet(sinks.replace_table(spark, rows, f"{model_plan.default_model_root(spark)}/tables", model_plan.MODEL_DATABASE, "reporting"))
+
+
 def question_coverage_by_wave(spark: SparkSession, root: str) -> DataFrame:
     """Rows with a decodable answer per wave and question, and their share of the wave."""
     b = _build(spark, root)
@@ -370,6 +384,12 @@ def ingest_multiline_exports(spark: SparkSession, root: str) -> DataFrame:
     return kept.select("file_path", F.col("wave").cast("long").alias("wave"), "line_no", "last_line_no", "is_jagged", F.col("values").alias("cells"))
 
 
+def resolve_repeated_respondents(spark: SparkSession, root: str) -> DataFrame:
+    """Load each respondent of a wave once; one row per record of the respondents exported more than once."""
+    t = SurveyTables(spark, root)
+    return respondents.load_respondents_once(spark, t.export_files, t.export_lines, t.spec, new_run_dir(spark, "respondents"), "wavefold_respondents")
+
+
 def write_ingest_summary(spark: SparkSession, root: str) -> DataFrame:
     """Run the ingest and read back the run summary it wrote next to its outputs."""
     _, folder = _run_ingest(spark, root)
@@ -474,3 +494,26 @@ def merge_wave_into_model(spark: SparkSession, root: str) -> DataFrame:
     results, _ = _run_ingest(spark, root)
     loaded = merge_plan.loaded_tables(spark, results, INGEST_DATABASE)
     return merge_plan.merge_wave_into_model(spark, build, loaded, model_root, "survey_model_merge")
+
+
+def compare_model_versions(spark: SparkSession, root: str) -> DataFrame:
+    """What each model table gains and loses once the export files are merged; nothing is published."""
+    build = _build(spark, root)
+    results, _ = _run_ingest(spark, root)
+    records, _ = merge_plan.merged_records(build.records, merge_plan.loaded_tables(spark, results, INGEST_DATABASE), build.spec)
+    folder = new_run_dir(spark, "model-review")
+    before = model_plan.MaterializedBuild(build, f"{folder}/before")
+    after = model_plan.MaterializedBuild(SurveyBuild(spark, build.tables, build.spec, records, strict_casts=False), f"{folder}/after")
+    return review.compare_models(spark, before.model_tables(), after.model_tables(), f"{folder}/changes")
+
+
+def unused_model_versions(spark: SparkSession, root: str) -> DataFrame:
+    """Published versions that can go: no catalog table shows them and their retention is over.
+
+    Their files are listed in a new run folder, for whoever owns the storage to delete.
+    """
+    t = SurveyTables(spark, root)
+    files = t.read(MODEL_FILES)
+    unused = versions.unused_versions(files, t.read(MODEL_TABLES))
+    files.join(unused, "version_path", "left_semi").write.parquet(new_run_dir(spark, "unused-versions"))
+    return unused

@@ -25,6 +25,10 @@ CODE_LABELS = "poll_code_labels"
 EXPORT_FILES = "poll_export_files"
 EXPORT_LINES = "poll_export_lines"
 
+# The published versions of a model in storage, and the catalog tables over them.
+MODEL_FILES = "poll_model_files"
+MODEL_TABLES = "poll_model_tables"
+
 
 class SurveyTables:
     """Lazy access to the input tables under one root folder."""
