@@ -3,6 +3,10 @@
 Each stage takes (spark, docs, folder) and returns the documents that it keeps.
 ``run`` writes every stage's result to the shared folder and reads it back, so a
 lost executor never sets the work back by more than one stage.
+
+Columns other than ``doc_id``, ``text`` and ``lang`` are carried along, whatever their
+names. Documents without text are judged like empty ones. Of rows that share a
+``doc_id`` one stays. An empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -20,7 +24,15 @@ from wavefold.llm.text import written
 
 def _recounted(docs: DataFrame) -> DataFrame:
     """``n_chars`` brought in line with texts that were cut."""
-    return docs.withColumn("n_chars", F.coalesce(F.length("text").cast("long"), "n_chars"))
+    return docs.withColumn("n_chars", F.coalesce(F.length("text").cast("long"), "n_chars")) if "n_chars" in docs.columns else docs
+
+
+def _free_name(docs: DataFrame, name: str) -> str:
+    """``name``, with underscores added until no column of ``docs`` has it."""
+    taken = {c.lower() for c in docs.columns}
+    while name in taken:
+        name += "_"
+    return name
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -35,8 +47,9 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Texts without passages that an earlier one has; documents with nothing else go."""
-    left = remove_repeats(docs).filter("kept_bytes is null or octet_length(kept_bytes) > 0")
-    return _recounted(left.select(docs.columns))
+    own = {c: f"__own_{c}" for c in docs.columns if c.lower() in ("kept_bytes", "removed_spans")}
+    left = remove_repeats(docs.withColumnsRenamed(own)).filter("kept_bytes is null or octet_length(kept_bytes) > 0")
+    return _recounted(left.select(*(F.col(own.get(c, c)).alias(c) for c in docs.columns)))
 
 
 def cut_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -45,10 +58,14 @@ def cut_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def mix_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Every document as often as its languages' target shares ask for, with its ``rate`` and the number of the ``copy``."""
-    mixed = mix_documents(docs, docs).select("doc_id", "rate", "copies").dropDuplicates(["doc_id"])
-    rated = docs.join(mixed, "doc_id", "left").filter("copies is null or copies > 0")
-    return rated.select(*docs.columns, "rate", F.explode(F.sequence(F.lit(1), F.coalesce("copies", F.lit(1)))).alias("copy"))
+    """Every document as often as its languages' target shares ask for, with its ``rate`` and the number of the ``copy``.
+
+    Where the documents have columns of these names, the new ones end in an underscore.
+    """
+    mixed = mix_documents(docs, docs).select("doc_id", F.col("rate").alias("__rate"), F.col("copies").alias("__copies")).dropDuplicates(["doc_id"])
+    rated = docs.join(mixed, "doc_id", "left").filter("__copies is null or __copies > 0")
+    copy = F.explode(F.sequence(F.lit(1), F.coalesce("__copies", F.lit(1))))
+    return rated.select(*docs.columns, F.col("__rate").alias(_free_name(docs, "rate")), copy.alias(_free_name(docs, "copy")))
 
 
 STAGES = [

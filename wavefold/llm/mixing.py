@@ -16,6 +16,7 @@ texts get the prior. Documents without words have no tokens and keep rate 1.
 
 from __future__ import annotations
 
+import warnings
 from math import log
 
 from pyspark.sql import Column, DataFrame, Window
@@ -100,7 +101,9 @@ def fit_rates(members: DataFrame, domains: list[str], targets: dict[str, float]
     """Gradient steps for ``rate_column``, and the target tokens per domain.
 
     ``targets`` are weights of the domains; without them each domain weighs its
-    present share to the power 0.7, which lifts small domains.
+    present share to the power 0.7, which lifts small domains. A target for a domain
+    that no known document has is an error. If the steps end before the targets are
+    met, a warning names the domains and their shares.
     """
 
     def expected(steps: list[list[float]]) -> list[float]:
@@ -111,6 +114,9 @@ def fit_rates(members: DataFrame, domains: list[str], targets: dict[str, float]
     total = sum(tokens)
     if not total:
         return [], tokens
+    missing = sorted(d for d, weight in (targets or {}).items() if weight > 0 and d not in domains)
+    if missing:
+        raise ValueError(f"no document is known to be of these target domains: {', '.join(missing)}")
     weights = [targets.get(d, 0.0) for d in domains] if targets else [t**0.7 for t in tokens]
     goal = [total * w / sum(weights) for w in weights]
     start = [max(t, 1.0) for t in tokens]
@@ -121,6 +127,9 @@ def fit_rates(members: DataFrame, domains: list[str], targets: dict[str, float]
             break
         steps.append([g / s for g, s in zip(gap, start, strict=True)])
         tokens = expected(steps)
+    unmet = [f"{d} {t / total:.3f} instead of {g / total:.3f}" for d, t, g in zip(domains, tokens, goal, strict=True) if abs(t - g) > tolerance * total]
+    if unmet:
+        warnings.warn(f"target shares not met after {len(steps)} steps: {'; '.join(unmet)}", stacklevel=2)
     return steps, goal
 
 
