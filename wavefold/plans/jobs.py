@@ -17,6 +17,7 @@ from wavefold.functions.csvline import csv_fields
 from wavefold.operators import answers, checks, harmonize, ingest_reports, model, profile, reports, versions
 from wavefold.operators import ingest as ingest_ops
 from wavefold.plans import ingest as ingest_plan
+from wavefold.plans import limits as limit_plan
 from wavefold.plans import merge as merge_plan
 from wavefold.plans import model as model_plan
 from wavefold.plans import quality, respondents, review
@@ -390,6 +391,21 @@ def resolve_repeated_respondents(spark: SparkSession, root: str) -> DataFrame:
     return respondents.load_respondents_once(spark, t.export_files, t.export_lines, t.spec, new_run_dir(spark, "respondents"), "wavefold_respondents")
 
 
+def load_waves_within_limit(spark: SparkSession, root: str, limits: tuple[int, ...] = (1000, 0)) -> DataFrame:
+    """Load the exports once per limit of bad records, over the loaded waves; one row per run and wave."""
+    t = SurveyTables(spark, root)
+    folder = new_run_dir(spark, "ingest-limited")
+    # Every run starts from the loaded records, so its tables get a database of their own.
+    database = f"wavefold_limited_{folder.rsplit('-', 1)[-1]}"
+    staged = f"{database}_staged"
+    results = ingest_plan.ingest_wave_exports(spark, t.export_files, t.export_lines, t.spec.sensitive, folder, staged, spanning=True)
+    outcomes = spark.read.parquet(f"{folder}/_outcomes")
+    waves = [r["wave"] for r in results.select("wave").distinct().collect()]
+    limit_plan.publish_waves(spark, t.records, waves, t.spec.sensitive, f"{folder}/waves", database)
+    runs = [limit_plan.load_within_limit(spark, results, outcomes, staged, limit, f"{folder}/waves", database).select(F.lit(run).cast("long").alias("run"), "*") for run, limit in enumerate(limits, 1)]
+    return reduce(DataFrame.unionByName, runs)
+
+
 def write_ingest_summary(spark: SparkSession, root: str) -> DataFrame:
     """Run the ingest and read back the run summary it wrote next to its outputs."""
     _, folder = _run_ingest(spark, root)
