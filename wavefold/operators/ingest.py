@@ -203,8 +203,12 @@ def ingest_audit(outcomes: DataFrame) -> DataFrame:
 
 
 def kept_values(outcomes: DataFrame) -> Column:
-    """The cleaned values of a kept record at the positions that survive redaction."""
-    return F.transform("kept_positions", lambda p: F.element_at("cleaned", p))
+    """The cleaned values of a kept record at the positions that survive redaction.
+
+    The cells are filtered, not looked up one by one: Spark may work out an array again
+    each time that a lambda names it.
+    """
+    return F.filter("cleaned", lambda _, i: F.array_contains("kept_positions", i + 1))
 
 
 def dense_line_numbers(df: DataFrame, key: str, order: str, first: int = 1, bucket: int = 1 << 20) -> Column:
