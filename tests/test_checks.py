@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from wavefold.operators import checks, harmonize
+from wavefold.operators.answers import dedupe_by_key
 from wavefold.plans import jobs
 from wavefold.spec import SurveySpec
 
@@ -84,3 +85,11 @@ def test_unique_keys_are_compared_column_by_column(spark):
     rows = [("a|b", "c"), ("a", "b|c"), ("", "x"), (None, "x"), ("d", "e"), ("d", "e")]
     found = checks.check_unique(spark.createDataFrame(rows, "p string, q string"), ("p", "q"), "made_up").collect()
     assert [(r.key_value, r.occurrences) for r in found] == [("d|e", 2)]
+
+
+def test_distinct_keys_of_few_values_are_packed(spark):
+    """150 questions need three numbers; respondent 0 has no key, and every answer is given twice."""
+    questions = spark.range(150).selectExpr("CAST(id AS STRING) AS q")
+    answers = spark.range(600).selectExpr("nullif(id % 4, 0) AS r", "CAST(id * 7 % 150 AS STRING) AS q")
+    packed = dedupe_by_key(answers.union(answers), ["r", "q"], questions)
+    assert sorted(packed.collect(), key=str) == sorted(answers.distinct().collect(), key=str)
