@@ -6,6 +6,7 @@ import datetime
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from wavefold.operators import model
 from wavefold.operators.versions import row_changes, unused_versions
@@ -72,3 +73,18 @@ def test_only_old_versions_out_of_use_go(stored):
     assert Counter(r["version_path"] for r in unused_versions(files, tables, retention=6 * DAY).collect()) == Counter(["t/v1", "t/v3"])
     left = files.where("version_path <> 't/v1'")
     assert unused_versions(left, tables, as_of=NOW).count() == 0
+
+
+def test_review_builds_only_what_a_reload_can_change(spark, small, tmp_path):
+    """Wave 28 is loaded anew with half of its rows; no other wave is written for the comparison."""
+    build = SurveyBuild.from_root(spark, small)
+    table = next(name for name in build.spec.wave_tables if name.endswith("_wave_28"))
+    kept = F.pmod(F.xxhash64(*build.records.columns), F.lit(2)) == 0
+    records = build.records.where((F.col("table_name") != table) | kept)
+    found = {r["table_name"]: tuple(r)[1:] for r in review.compare_reload(build, records, [table], str(tmp_path)).collect()}
+    after = SurveyBuild(spark, build.tables, build.spec, records)
+    for name in model.MODEL_TABLES:
+        old, new = getattr(build, name).count(), getattr(after, name).count()
+        assert found[name] == (old - new, 0, new), name
+    written = spark.read.parquet(str(tmp_path / "before/staged")).where("survey_response_id IS NOT NULL")
+    assert [r["wave_name"] for r in written.select("wave_name").distinct().collect()] == ["wave 28"]
