@@ -165,7 +165,7 @@ def hard_negatives(
     for block, dim, least, most in blocks.select("block", F.posexplode("vector").alias("dim", "value")).groupBy("block", "dim").agg(F.min("value"), F.max("value")).collect():
         zones.setdefault(block, np.zeros((2, width)))[:, dim] = least, most
     numbers = np.array(list(zones), dtype=np.int32)
-    floor, ceiling = (np.array([z[side] for z in zones.values()]).reshape(-1, width) for side in (0, 1))
+    floor, ceiling = (np.array([z[side] for z in zones.values()]).reshape(len(zones), width) for side in (0, 1))
 
     @F.pandas_udf("array<int>")
     def reached(vector: pd.Series, lows: pd.Series, highs: pd.Series) -> pd.Series:
