@@ -7,6 +7,7 @@ import hashlib
 from pyspark.sql import functions as F
 
 from wavefold.functions import clean_cell, csv_fields, surrogate_key, unicode_trim
+from wavefold.functions.text import blank_to_null, needs_cleaning, trimmed_code
 from wavefold.operators.ingest import normalize_headers, sanitize
 
 # Lines made up for the tests, with the fields that the parsing rules give.
@@ -72,3 +73,10 @@ def test_sanitize_identifiers(spark):
     df = spark.createDataFrame([("2nd contact", 1), ("completed at", 2), ("é", 3), ("", 4)], "n string, p long")
     rows = df.select(sanitize(F.col("n"), F.col("p")).alias("s")).collect()
     assert [r.s for r in rows] == ["_2nd_contact", "completed_at", "_", "column_4"]
+
+
+def test_shortcuts_agree_with_the_full_trim_and_cleaning(spark):
+    parts = ["", "a", " ", ",", "\t", "\x1c", "\xa0", "\u2003", "\u200b", "\x7f", "\u00e9"]
+    texts = spark.createDataFrame([(a + b + c,) for a in parts for b in parts for c in parts] + [(None,)], "v string")
+    assert texts.where(~trimmed_code("v").eqNullSafe(blank_to_null("v"))).isEmpty()
+    assert texts.where(~needs_cleaning("v").eqNullSafe(clean_cell("v") != F.col("v"))).isEmpty()

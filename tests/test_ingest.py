@@ -10,6 +10,7 @@ from collections import Counter
 import duckdb
 import pytest
 
+from wavefold.operators import ingest as ops
 from wavefold.plans import ingest as ingest_plan
 from wavefold.plans import jobs
 from wavefold.sources.csvfiles import read_export_files
@@ -158,3 +159,12 @@ def test_a_wave_table_holds_the_records_of_every_batch(spark, tmp_path):
     assert [(r.status, r.rows_processed) for r in results] == [("success", 2), ("success", 1)]
     rows = spark.table("two_batches.src_acme_wave_71").orderBy("id").collect()
     assert [tuple(r) for r in rows] == [("a", "1", "2", None), ("b", "3", "4", None), ("c", "5", "6", "7")]
+
+
+def test_every_header_position_says_whether_it_is_kept(spark):
+    """Made-up header and record: the second and last columns are sensitive."""
+    records = spark.createDataFrame([("f", 1, True, ["id", "email", "a", "email"]), ("f", 2, False, ["7", "x", " b,c "])], "file_path string, line_no long, is_header boolean, fields array<string>")
+    headers = ops.file_headers(ops.normalize_headers(records), ["email"])
+    assert headers.first()["is_kept"] == [True, False, True, False]
+    outcomes = ops.record_outcomes(records, headers)
+    assert outcomes.select("cells_changed", ops.kept_values(outcomes)).collect() == [(1, ["7", "bc"])]
