@@ -24,3 +24,8 @@ def test_survey_responses_labels_without_shuffling_respondents(spark, small):
 def test_records_scan_pushes_the_wave_filter(spark, small):
     plan = plan_text(jobs.question_response_selections(spark, small))
     assert "In(table_name, [" in plan.split("PushedFilters: ")[1].split("ReadSchema")[0]
+
+
+def test_wave_trends_read_the_records_once_per_count(spark, small):
+    plan = plan_text(jobs.wave_over_wave_change(spark, small))
+    assert plan.count("FileScan parquet [table_name") == 2

@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from wavefold.operators.answers import decoding_lookup, dedupe_by_key
 from wavefold.session import bounded_broadcast
 
 OPTION = ["src_question_id", "src_question_response_column_name", "selection_value"]
@@ -24,6 +25,12 @@ def _option_out(df: DataFrame) -> DataFrame:
     return df.withColumnRenamed("src_question_response_column_name", "src_column_name")
 
 
+def answered_counts(decoded: DataFrame, codebook: DataFrame) -> DataFrame:
+    """:func:`answered_rows` without weights, for answers decoded with ``codebook``: few rows per staged row are shuffled."""
+    pairs = dedupe_by_key(decoded, ["wave_name", ROW_ID, "src_question_id"], decoding_lookup(codebook))
+    return pairs.groupBy("wave_name", "src_question_id").agg(F.count(F.lit(1)).alias("answered_rows"))
+
+
 def answered_rows(decoded: DataFrame, weight: str | None = None) -> DataFrame:
     """Per (wave, question): staged rows with at least one selection (and their weight)."""
     rows = decoded.select("wave_name", "src_question_id", ROW_ID, *([weight] if weight else [])).distinct()
@@ -100,29 +107,30 @@ def question_coverage_by_wave(decoded: DataFrame, staged: DataFrame) -> DataFram
     )
 
 
-def wave_over_wave_change(decoded: DataFrame) -> DataFrame:
+def wave_over_wave_change(decoded: DataFrame, codebook: DataFrame) -> DataFrame:
     """Each option's share against the previous wave that asked its question.
 
     share = rows choosing the option / rows answering the question, in a wave.
     The previous wave is the highest lower wave number with selections for the
     question; an option it did not see has a previous share of 0. Wave numbers
-    compare as numbers.
+    compare as numbers. ``codebook`` is the one that decoded the answers.
+
+    Earlier waves are looked up with windows over the few shares, so the answers are
+    read twice in all: for the options and for the questions.
     """
     wave_no = F.regexp_extract(F.col("wave_name"), r"([0-9]+)$", 1).cast("long")
-    answered = answered_rows(decoded).withColumn("_n", wave_no)
+    answered = answered_counts(decoded, codebook).withColumn("_n", wave_no)
     counts = decoded.groupBy("wave_name", *OPTION).agg(F.count(F.lit(1)).alias("_rows"))
     shares = counts.join(answered, ["wave_name", "src_question_id"]).select(
         "wave_name", *OPTION, "_n", (F.col("_rows") / F.col("answered_rows")).alias("share")
     )
-    prev = answered.select(
-        "wave_name",
-        "src_question_id",
-        F.lag("wave_name").over(Window.partitionBy("src_question_id").orderBy("_n")).alias("previous_wave_name"),
-    ).where(F.col("previous_wave_name").isNotNull())
-    before = shares.select(
-        F.col("wave_name").alias("previous_wave_name"), *OPTION, F.col("share").alias("previous_share")
-    )
-    out = shares.join(prev, ["wave_name", "src_question_id"]).join(before, ["previous_wave_name", *OPTION], "left")
+    asked_before = Window.partitionBy("src_question_id").orderBy("_n").rangeBetween(Window.unboundedPreceding, -1)
+    chosen_before = Window.partitionBy(*OPTION).orderBy("_n")
+    seen = shares.withColumn("previous_wave_name", F.max_by("wave_name", "_n").over(asked_before))
+    seen = seen.withColumn("_last_wave", F.lag("wave_name").over(chosen_before)).withColumn("_last_share", F.lag("share").over(chosen_before))
+    # An option that the previous wave did not see was last chosen in a wave before that.
+    previous = F.when(F.col("_last_wave") == F.col("previous_wave_name"), F.col("_last_share"))
+    out = seen.where(F.col("previous_wave_name").isNotNull()).withColumn("previous_share", previous)
     return _option_out(out).select(
         "wave_name",
         "previous_wave_name",
