@@ -11,9 +11,12 @@ shuffle. Per-wave results are small and are combined with ordinary joins.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wavefold.functions.text import surrogate_key
 from wavefold.operators.answers import decoding_lookup, dedupe_by_key
 from wavefold.session import bounded_broadcast
 
@@ -143,19 +146,40 @@ def wave_over_wave_change(decoded: DataFrame, codebook: DataFrame) -> DataFrame:
     )
 
 
-def respondent_question_answers(decoded: DataFrame) -> DataFrame:
+#: Labels whose ticks travel in one row per respondent.
+LABELS_PER_ROW = 256
+
+
+def respondent_question_answers(decoded: DataFrame, codebook: DataFrame) -> DataFrame:
     """Each question response with its distinct chosen labels, sorted, and their number.
 
-    The distinct (respondent key, question key) pairs of the decoded answers are
-    exactly the question responses, so one aggregation yields both the rows and
-    their labels. A label set is bounded by its question's options, and
-    ``collect_set`` merges partial sets before the shuffle.
+    The distinct (respondent key, question key) pairs of the answers decoded with
+    ``codebook`` are exactly the question responses. Every label of the codebook has its
+    own bit, so a respondent's ticks are shuffled as a few numbers instead of one row
+    with texts per question. The labels of a question never fall into two rows.
     """
-    labels = decoded.groupBy("survey_response_id", "question_id").agg(
-        F.array_sort(F.collect_set("selection_text")).alias("selections")
+    labels = decoding_lookup(codebook).select("question_id", "selection_text").distinct()
+    placed = labels.withColumn("_place", F.row_number().over(Window.orderBy("question_id", "selection_text")) - 1)
+    placed = placed.withColumn("_row", F.expr(f"min(_place) OVER (PARTITION BY question_id) div {LABELS_PER_ROW}"))
+    bits = placed.withColumn("_place", F.col("_place") - F.col("_row") * LABELS_PER_ROW).selectExpr(
+        "question_id AS _question", "selection_text AS _label", "_row", "CAST(_place div 64 AS INT) AS _word", "shiftleft(1L, CAST(_place % 64 AS INT)) AS _bit"
+    )
+    words = range((bits.agg(F.max("_word")).first()[0] or 0) + 1)
+
+    def gathered(prefix: str) -> list[Column]:
+        return [F.bit_or(F.when(F.col("_word") == w, F.col("_bit")).otherwise(F.lit(0).cast("long"))).alias(f"{prefix}{w}") for w in words]
+
+    ticks = decoded.join(bounded_broadcast(bits), (F.col("question_id") == F.col("_question")) & F.col("selection_text").eqNullSafe(F.col("_label")))
+    rows = ticks.groupBy("survey_response_id", "_row").agg(*gathered("_ticked"))
+    offered = bits.groupBy(F.col("_question").alias("question_id"), "_row").agg(
+        F.array_sort(F.collect_list(F.struct("_label", "_word", "_bit"))).alias("_offered"), *gathered("_own")
     )
-    return labels.select(
-        F.md5(F.concat("survey_response_id", F.lit("-"), "question_id")).alias("question_response_id"),
+    answered = reduce(Column.__or__, (F.col(f"_ticked{w}").bitwiseAND(F.col(f"_own{w}")) != 0 for w in words))
+    ticked = F.array(*(F.col(f"_ticked{w}") for w in words))
+    chosen = F.filter("_offered", lambda o: o["_label"].isNotNull() & (ticked[o["_word"]].bitwiseAND(o["_bit"]) != 0))
+    responses = rows.join(bounded_broadcast(offered), "_row").where(answered)
+    return responses.select("survey_response_id", "question_id", F.transform(chosen, lambda o: o["_label"]).alias("selections")).select(
+        surrogate_key("survey_response_id", F.lit("-"), "question_id").alias("question_response_id"),
         "survey_response_id",
         "question_id",
         "selections",
