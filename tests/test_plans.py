@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from wavefold.plans import jobs
 
 
@@ -29,3 +31,8 @@ def test_records_scan_pushes_the_wave_filter(spark, small):
 def test_wave_trends_read_the_records_once_per_count(spark, small):
     plan = plan_text(jobs.wave_over_wave_change(spark, small))
     assert plan.count("FileScan parquet [table_name") == 2
+
+
+def test_null_check_collapses_only_answers_without_a_key(spark, small):
+    plan = plan_text(jobs.check_not_null(spark, small))
+    assert re.search(r"isnull\(survey_response_id#\d+\) OR isnull\(question_id#\d+\)", plan)
