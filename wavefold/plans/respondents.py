@@ -35,7 +35,7 @@ def identified_records(files: DataFrame, parsed: DataFrame, headers: DataFrame,
         "file_path",
         "line_no",
         "modified_at",
-        F.sha2(F.to_json(F.array_sort(F.map_entries("cells"))), 256).alias("digest"),
+        F.sha2(F.to_json(F.sort_array(F.map_entries("cells"))), 256).alias("digest"),
         "cells",
     )
 
@@ -67,6 +67,9 @@ def load_respondents_once(
             names.setdefault(name, column)
     for wave, names in columns.items():
         if names:
-            cells = [F.coalesce(F.try_element_at("cells", F.lit(n)), F.lit("")).alias(c) for n, c in zip(names, unique_columns(list(names.values())))]
-            sinks.replace_table(spark, once.where(F.col("wave") == wave).select(*cells), f"{root}/tables", database, f"wave_{wave}")
+            # One lookup runs over all names: with an expression per column, Spark's generated code gets too long to be compiled.
+            filled = F.transform(F.array(*map(F.lit, names)), lambda name: F.coalesce(F.try_element_at("cells", name), F.lit("")))
+            rows = once.where(F.col("wave") == wave).select(filled.alias("values"))
+            columns_of_wave = [F.element_at("values", i).alias(c) for i, c in enumerate(unique_columns(list(names.values())), 1)]
+            sinks.replace_table(spark, rows.select(*columns_of_wave), f"{root}/tables", database, f"wave_{wave}")
     return found
