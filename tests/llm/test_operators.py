@@ -5,9 +5,10 @@ from __future__ import annotations
 import random
 import re
 
+import pandas as pd
 import pytest
 
-from wavefold.llm import decontaminate, minhash
+from wavefold.llm import decontaminate, minhash, suffix_dedup
 from wavefold.llm.decontaminate import find_benchmark_text, remove_benchmark_text
 from wavefold.llm.language_id import identify_languages
 from wavefold.llm.license_scan import scan_licenses
@@ -227,3 +228,12 @@ def test_mixing_meets_the_targets(spark):
     tokens = {k: sum(r["n_tokens"] * r["rate"] * r["domains"][k] for r in rows) for k in words}
     assert [round(tokens[k] / sum(tokens.values()), 2) for k in words] == [0.25, 0.25, 0.5]
     assert all(r["rate"] >= 0 for r in rows)
+
+
+def test_regions_leave_a_task_in_small_frames():
+    """A batch of many texts must not be held as regions all at once. The texts are made up."""
+    texts = ["".join(random.Random(i).choices("abcdefgh ", k=40_000)) for i in range(80)]
+    frames = list(suffix_dedup._all_regions(iter([pd.DataFrame({"id": range(80), "tag": 0, "body": texts})])))
+    assert [i for f in frames for i in f["id"].unique()] == list(range(80))
+    assert sum(f["n"].sum() for f in frames) == 80 * (40_000 - suffix_dedup.LENGTH + 1)
+    assert max(f["id"].nunique() for f in frames) <= 30

@@ -42,6 +42,9 @@ SEED = 32
 #: Text is searched for seeds in pieces of so many bytes, and sorted in blocks of so many.
 PIECE, BLOCK = 1 << 19, 1 << 20
 
+#: Regions take several times the memory of their texts, so they leave a task after so many characters of text.
+HELD_TEXT = 1 << 20
+
 #: With more different regions, a seed is too frequent for one block: its strings are compared by checksum.
 SEED_REGIONS = 20_000
 
@@ -83,8 +86,19 @@ def regions(body: bytes) -> np.ndarray:
     return np.concatenate(found, axis=1)
 
 
-def _all_regions(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _by_text_size(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The same rows in frames of about ``HELD_TEXT`` characters of text; a longer text has a frame of its own."""
     for frame in frames:
+        ends = frame["body"].map(len).cumsum().to_numpy()
+        at = 0
+        while at < len(frame):
+            end = max(at + 1, int(np.searchsorted(ends, (ends[at - 1] if at else 0) + HELD_TEXT, side="right")))
+            yield frame.iloc[at:end]
+            at = end
+
+
+def _all_regions(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for frame in _by_text_size(frames):
         found = [regions(text.encode("utf-8", "replace")) for text in frame["body"]]
         count = [f.shape[1] for f in found]
         values = dict(zip(("seed", "check", "first", "n"), np.concatenate(found, axis=1), strict=True))
@@ -201,7 +215,7 @@ def _repeats_in_blocks(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]
 
 def _cut_regions(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """One row with the bytes of each region that the arrays ``seed``, ``first`` and ``n`` list."""
-    for frame in frames:
+    for frame in _by_text_size(frames):
         count = frame["seed"].map(len).to_numpy()
         firsts, sizes = np.concatenate(frame["first"].to_numpy()), np.concatenate(frame["n"].to_numpy())
         texts = np.repeat(np.array([t.encode("utf-8", "replace") for t in frame["body"]], dtype=object), count)
