@@ -7,7 +7,8 @@ import hashlib
 from pyspark.sql import functions as F
 
 from wavefold.functions import clean_cell, csv_fields, surrogate_key, unicode_trim
-from wavefold.functions.text import blank_to_null, needs_cleaning, trimmed_code
+from wavefold.functions.csvline import strip_line
+from wavefold.functions.text import PY_SPACE_CLASS, any_needs_cleaning, blank_to_null, needs_cleaning, trimmed_code
 from wavefold.operators.ingest import normalize_headers, sanitize
 
 # Lines made up for the tests, with the fields that the parsing rules give.
@@ -80,3 +81,16 @@ def test_shortcuts_agree_with_the_full_trim_and_cleaning(spark):
     texts = spark.createDataFrame([(a + b + c,) for a in parts for b in parts for c in parts] + [(None,)], "v string")
     assert texts.where(~trimmed_code("v").eqNullSafe(blank_to_null("v"))).isEmpty()
     assert texts.where(~needs_cleaning("v").eqNullSafe(clean_cell("v") != F.col("v"))).isEmpty()
+
+
+def test_one_search_finds_every_record_that_needs_cleaning(spark):
+    parts = ["", "a", " ", ",", "|", "\t", "\x1c", "\xa0", "b  c"]
+    records = spark.createDataFrame([([a, b + c],) for a in parts for b in parts for c in parts] + [([],)], "cells array<string>")
+    assert records.where(F.exists("cells", needs_cleaning) & ~any_needs_cleaning("cells")).isEmpty()
+    assert not records.where(~any_needs_cleaning("cells")).isEmpty()
+
+
+def test_lines_lose_the_white_space_at_their_ends(spark):
+    parts = ["", "a", " ", "\t", "\n", "\r", "\x1f", "\x85", "\u2028", "\u200b"]
+    lines = spark.createDataFrame([(a + b + "x" + c + d,) for a in parts for b in parts for c in parts for d in parts] + [(" \r",), (None,)], "line string")
+    assert lines.where(~strip_line(F.col("line")).eqNullSafe(F.regexp_replace("line", f"^{PY_SPACE_CLASS}+|{PY_SPACE_CLASS}+$", ""))).isEmpty()
