@@ -112,12 +112,13 @@ def find_personal_data(records: DataFrame, sensitive: Sequence[str]) -> DataFram
     Rows emit only their finds, never any text, and these are summed before the
     shuffle.
     """
-    columns = [c for c in records.columns if c != "table_name"]
+    cells = {c: F.col(quote_name(c)).cast("string") for c in records.columns if c != "table_name"}
+    # No find reaches over a line feed, so one search of the joined cells rules out most rows.
+    row = records.withColumn("_row", F.concat_ws("\n", *cells.values()))
     found = [
-        F.when(F.col(quote_name(c)).cast("string").rlike(pattern), F.struct(F.lit(c).alias("column_name"), F.lit(kind).alias("kind")))
-        for c in columns
+        F.when(F.col("_row").rlike(pattern), F.array(*(F.when(cell.rlike(pattern), F.struct(F.lit(c).alias("column_name"), F.lit(kind).alias("kind"))) for c, cell in cells.items())))
         for kind, pattern in PERSONAL_DATA.items()
     ]
-    finds = records.select("table_name", F.inline(F.array_compact(F.array(*found))))
+    finds = row.select("table_name", F.explode(F.array_compact(F.array(*found))).alias("_found")).select("table_name", F.inline(F.array_compact("_found")))
     listed = F.lower("column_name").isin([name.lower() for name in sensitive])
     return finds.groupBy("table_name", "column_name", "kind").agg(F.count(F.lit(1)).alias("cells")).withColumn("listed", listed)
