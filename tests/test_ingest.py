@@ -9,6 +9,7 @@ from collections import Counter
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 
 from wavefold.operators import ingest as ops
 from wavefold.plans import ingest as ingest_plan
@@ -161,6 +162,17 @@ def test_a_wave_table_holds_the_records_of_every_batch(spark, tmp_path):
     assert [tuple(r) for r in rows] == [("a", "1", "2", None), ("b", "3", "4", None), ("c", "5", "6", "7")]
 
 
+def test_a_wave_table_is_written_by_many_tasks(spark, tmp_path):
+    """The made-up records of one file are parsed in four tasks; loading them gathers them in no single one."""
+    path = "exports/src_acme_wave_72.csv"
+    files = spark.createDataFrame([(path, 10, datetime.datetime(2024, 1, 1))], "file_path string, length long, modified_at timestamp")
+    export = spark.createDataFrame([(path, 1, "id"), *((path, n, f"r{n}") for n in range(2, 402))], "file_path string, line_no long, line string")
+    ingest_plan.ingest_wave_exports(spark, files, export.repartition(4), (), str(tmp_path), "many_tasks")
+    table = spark.table("many_tasks.src_acme_wave_72")
+    assert sorted(r.id for r in table.collect()) == sorted(f"r{n}" for n in range(2, 402))
+    assert table.select(F.input_file_name()).distinct().count() > 1
+
+
 def test_every_header_position_says_whether_it_is_kept(spark):
     """Made-up header and record: the second and last columns are sensitive."""
     records = spark.createDataFrame([("f", 1, True, ["id", "email", "a", "email"]), ("f", 2, False, ["7", "x", " b,c "])], "file_path string, line_no long, is_header boolean, fields array<string>")
