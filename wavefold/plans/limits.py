@@ -13,17 +13,18 @@ from pyspark.sql import functions as F
 
 from wavefold.operators.harmonize import tag_wave
 from wavefold.plans.ingest import wave_table_name
-from wavefold.session import bounded_broadcast
 from wavefold.sources import sinks
 
 
 def publish_waves(spark: SparkSession, records: DataFrame, waves: list[int], sensitive, root: str, database: str) -> None:
     """Write the stacked ``records`` of the given waves as one table per wave, without the sensitive columns."""
     numbers = tag_wave(records).where(F.col("wave_number").isin(waves)).select("table_name", "wave_number")
+    tables: dict[int, list[str]] = {}
+    for r in numbers.collect():
+        tables.setdefault(r["wave_number"], []).append(r["table_name"])
     kept = [c for c in records.columns if c.lower() not in {*sensitive, "table_name"}]
-    for wave in sorted({r["wave_number"] for r in numbers.collect()}):
-        names = bounded_broadcast(numbers.where(F.col("wave_number") == wave).select("table_name"))
-        sinks.replace_table(spark, records.join(names, "table_name", "left_semi").select(*kept), f"{root}/tables", database, f"wave_{wave}")
+    for wave, names in sorted(tables.items()):
+        sinks.replace_table(spark, records.where(F.col("table_name").isin(names)).select(*kept), f"{root}/tables", database, f"wave_{wave}")
 
 
 def load_within_limit(spark: SparkSession, results: DataFrame, outcomes: DataFrame, staged: str, max_bad: int, root: str, database: str) -> DataFrame:
